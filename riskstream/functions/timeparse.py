@@ -40,6 +40,10 @@ def parse_payment_time(text: Column) -> Column:
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
     has_zone = t.rlike(r"(?:Z|[+-]\d{2}:\d{2})$")
     full = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(t)
+    # Spark's cast needs seconds before a zone suffix: HH:mm -> HH:mm:00.
+    full = F.regexp_replace(
+        full, r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2})((?:Z|[+-]\d{2}:\d{2})?)$", "$1:00$2"
+    )
     zoned = F.when(has_zone, full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(t.rlike(PAYMENT_TIME_SHAPE), zoned.try_cast("timestamp"))
 
