@@ -137,6 +137,18 @@ def fraud_score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_score", vector_to_array(F.col("probability"))[1])
 
 
+def logistic_score(df: DataFrame, intercept: float, weights: dict[str, float]) -> DataFrame:
+    """fraud_score = 1 / (1 + e^-z), z = intercept + sum(weight * column).
+
+    Applies a logistic model given by its coefficients as one generated
+    projection, for models fitted elsewhere or fixed by hand.
+    """
+    z = F.lit(float(intercept))
+    for column, w in weights.items():
+        z = z + F.lit(float(w)) * F.col(column)
+    return df.withColumn("fraud_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+
+
 def flag_fraud(df: DataFrame, threshold: float = 0.6) -> DataFrame:
     """fraud_flag = 1 when fraud_score is strictly above the threshold."""
     return df.withColumn("fraud_flag", F.when(F.col("fraud_score") > threshold, 1).otherwise(0).cast("int"))

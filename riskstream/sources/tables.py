@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     context's checkpoint directory), which every executor can reach; a
     machine-local temporary folder would be lost with its executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        # A local session has a single machine, so a scratch folder is shared.
+        base = tempfile.mkdtemp(prefix="riskstream-")
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or base
     return os.path.join(base, *parts, uuid.uuid4().hex)
 
 

@@ -64,5 +64,21 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = normalize(got, ordered), normalize(expected, ordered)
-    bad = [(a, b) for a, b in zip(g, e) if a != b]
+    bad = [(a, b) for a, b in zip(g, e) if not _close(a, b)]
     assert not bad, bad[:5]
+
+
+def _close(a, b) -> bool:
+    """Rows equal, with doubles equal to a relative 1e-6 (the two engines may
+    sum in different orders)."""
+    if len(a) != len(b):
+        return False
+    for (ka, va), (kb, vb) in zip(a, b):
+        if ka != kb:
+            return False
+        if ka == "f" and va != "nan" and vb != "nan":
+            if not math.isclose(va, vb, rel_tol=1e-6, abs_tol=1e-9):
+                return False
+        elif va != vb:
+            return False
+    return True
