@@ -76,3 +76,12 @@ def consumer_event_time(text: Column, fallback: str) -> tuple[Column, Column]:
     parsed = F.when(t.rlike(CONSUMER_TIME_SHAPE), wall.try_cast("timestamp_ntz"))
     fb = F.lit(fallback).cast("timestamp_ntz")
     return F.coalesce(parsed, fb), parsed.isNull()
+
+
+def wall_clock_as_utc(ntz: Column) -> Column:
+    """A TIMESTAMP_NTZ wall clock read as a UTC instant, whatever the session zone."""
+    frac = F.date_format(ntz, "SSSSSS").cast("int") / F.lit(1_000_000.0)
+    return F.make_timestamp(
+        F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+        (F.second(ntz) + frac).cast("decimal(16,6)"), F.lit("UTC"),
+    )

@@ -19,7 +19,7 @@ from riskstream.schemas import RAW_FIELD_NAMES, RAW_PAYMENT
 RECORD_KEY = ("topic_partition", "msg_offset")
 
 
-def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> DataFrame:
+def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup: bool = True) -> DataFrame:
     """One row per distinct record: key, arrival_ts, is_json, the 15 raw
     fields and the parsed event_time (UTC instant).
 
@@ -34,7 +34,7 @@ def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> Da
         is_json_object(F.col("value")).alias("is_json"),
         *[payload[f].alias(f) for f in RAW_FIELD_NAMES],
     )
-    distinct = parsed.dropDuplicates(list(key))
+    distinct = parsed.dropDuplicates(list(key)) if dedup else parsed
     return distinct.withColumn("event_time", parse_payment_time(F.col("Timestamp")))
 
 

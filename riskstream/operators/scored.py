@@ -31,7 +31,9 @@ def micro_batch_start(arrival: Column, seconds: int = BATCH_SECONDS) -> Column:
     return F.timestamp_seconds(F.floor(micros / F.lit(seconds * 1_000_000)) * F.lit(seconds))
 
 
-def parse_scored(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME) -> DataFrame:
+def parse_scored(
+    scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME, dedup: bool = True, flag_fallback: bool = False
+) -> DataFrame:
     """Type and validate scored messages into stored-row shape.
 
     One row per distinct record with reject_reason 'not_json', 'missing_field'
@@ -39,6 +41,9 @@ def parse_scored(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME) -> Data
     null. Valid rows carry the snake-case columns, with 'UNKNOWN' for a
     missing type or location; rejected rows carry nulls. event_time follows
     the consumer's accepted shapes, else `fallback`.
+
+    dedup: drop copies of a record (off for streams, which deduplicate
+    with a watermark instead). flag_fallback: add used_fallback.
     """
     payload = decode_object(F.col("value"), SCORED_MESSAGE)
     parsed = scored.select(
@@ -46,7 +51,9 @@ def parse_scored(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME) -> Data
         "arrival_ts",
         is_json_object(F.col("value")).alias("is_json"),
         *[payload[w].alias(w) for w, _, _ in SCORED_FIELDS],
-    ).dropDuplicates(list(SCORED_KEY))
+    )
+    if dedup:
+        parsed = parsed.dropDuplicates(list(SCORED_KEY))
     missing = None
     for w in SCORED_REQUIRED:
         cond = F.col(w).isNull()
@@ -54,14 +61,15 @@ def parse_scored(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME) -> Data
     reason = F.when(~F.col("is_json"), F.lit("not_json")).when(missing, F.lit("missing_field"))
     parsed = parsed.withColumn("reject_reason", reason)
     valid = F.col("reject_reason").isNull()
-    event_time, _ = consumer_event_time(F.col("event_time"), fallback)
+    event_time, used_fallback = consumer_event_time(F.col("event_time"), fallback)
     out = []
     for wire, column, _ in SCORED_FIELDS:
         value = event_time if wire == "event_time" else F.col(wire)
         if column in DEFAULT_UNKNOWN:
             value = F.coalesce(value, F.lit("UNKNOWN"))
         out.append(F.when(valid, value).alias(column))
-    return parsed.select(*SCORED_KEY, "arrival_ts", "reject_reason", *out)
+    extra = [F.when(valid, used_fallback).alias("used_fallback")] if flag_fallback else []
+    return parsed.select(*SCORED_KEY, "arrival_ts", "reject_reason", *out, *extra)
 
 
 def accepted(parsed: DataFrame, topic: str | None = None) -> DataFrame:
