@@ -36,19 +36,20 @@ DAY_SECONDS = 86_400
 def _per_second_features(
     per_sec: DataFrame, keys: list[str], frame: int, bucket_seconds: int
 ) -> DataFrame:
-    """Frame sums for every (keys, second) from per-second partial sums."""
+    """Frame sums for every (keys, second) from per-second partial sums.
+
+    A per-second row goes to its home bucket and, as context, to every later
+    bucket that starts within `frame` seconds after it. Rows without a
+    second keep a null bucket: they form one peer group, which is exactly
+    their shared frame.
+    """
     sec = F.col("_sec")
     first = F.floor(sec / F.lit(bucket_seconds))
     last = F.floor((sec + F.lit(frame)) / F.lit(bucket_seconds))
-    spread = per_sec.filter(sec.isNotNull()).select(
-        "*", F.explode(F.sequence(first, last)).alias("_bucket"), first.alias("_home")
-    )
-    w = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy("_sec")
-        .rangeBetween(-frame, 0)
-    )
-    timed = (
+    buckets = F.when(sec.isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(first, last))
+    spread = per_sec.select("*", F.explode(buckets).alias("_bucket"), first.alias("_home"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_sec").rangeBetween(-frame, 0)
+    return (
         spread.select(
             *keys,
             "_sec",
@@ -58,17 +59,9 @@ def _per_second_features(
             F.sum("n_amt").over(w).alias("f_n"),
             F.sum("n_risky").over(w).alias("f_risky"),
         )
-        .filter(F.col("_bucket") == F.col("_home"))
+        .filter(F.col("_bucket").eqNullSafe(F.col("_home")))
         .drop("_bucket", "_home")
     )
-    untimed = per_sec.filter(sec.isNull()).select(
-        *keys,
-        "_sec",
-        F.col("s_amt").alias("f_amt"),
-        F.col("n_amt").alias("f_n"),
-        F.col("n_risky").alias("f_risky"),
-    )
-    return timed.unionByName(untimed)
 
 
 def rolling_features(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.config import SCORING_REQUIRED
-from riskstream.functions.jsonfields import decode_object, is_json_object
+from riskstream.functions.jsonfields import is_json_object
 from riskstream.functions.timeparse import parse_payment_time
 from riskstream.schemas import RAW_FIELD_NAMES, RAW_PAYMENT
 
@@ -27,17 +27,33 @@ def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup
     exchange carries typed fields instead of raw text (and never the long
     free-text notes some messages carry).
     """
-    payload = decode_object(F.col("value"), RAW_PAYMENT)
-    parsed = messages.select(
-        *key,
-        "arrival_ts",
-        is_json_object(F.col("value")).alias("is_json"),
-        *[payload[f].alias(f) for f in RAW_FIELD_NAMES],
-    )
+    parsed = parse_payload(messages, key, RAW_PAYMENT)
+    # De-duplicating on the key (rather than the whole row) lets callers'
+    # column pruning reach through it, and keeps their filters above it so
+    # the optimizer never re-parses the text inside a pushed-down filter.
     distinct = parsed.dropDuplicates(list(key)) if dedup else parsed
     return distinct.withColumn("event_time", parse_payment_time(F.col("Timestamp")))
 
 
+def parse_payload(messages: DataFrame, key: tuple[str, ...], schema) -> DataFrame:
+    """key, arrival_ts, is_json and the schema's fields of every row.
+
+    The text is parsed once into a struct column; the fields are read from
+    that column in a second projection, so the optimizer cannot turn one
+    parse into one parse per field.
+    """
+    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), schema).alias("_payload"))
+    fields = [F.col("_payload")[f.name].alias(f.name) for f in schema.fields]
+    # Text that is not a JSON object (null, empty, truncated, an array or a
+    # scalar) parses to all-null fields, so a row with any field set is an
+    # object; only all-null rows pay for a second, key-only parse.
+    any_field = F.lit(False)
+    for f in schema.fields:
+        any_field = any_field | F.col("_payload")[f.name].isNotNull()
+    is_json = F.when(any_field, F.lit(True)).otherwise(is_json_object(F.col("value")))
+    return first.select(*key, "arrival_ts", is_json.alias("is_json"), *fields)
+
+
 def decode_transactions(messages: DataFrame) -> DataFrame:
     """Typed payments with a parsed event time, one row per distinct record."""
     return decode_records(messages).select(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.config import BATCH_SECONDS, FALLBACK_EVENT_TIME
-from riskstream.functions.jsonfields import decode_object, is_json_object
+from riskstream.functions.jsonfields import decode_object
 from riskstream.functions.timeparse import consumer_event_time
+from riskstream.operators.messages import parse_payload
 from riskstream.schemas import SCORED_FIELDS, SCORED_MESSAGE, SCORED_REQUIRED
 
 SCORED_KEY = ("topic", "topic_partition", "msg_offset")
@@ -45,13 +46,7 @@ def parse_scored(
     dedup: drop copies of a record (off for streams, which deduplicate
     with a watermark instead). flag_fallback: add used_fallback.
     """
-    payload = decode_object(F.col("value"), SCORED_MESSAGE)
-    parsed = scored.select(
-        *SCORED_KEY,
-        "arrival_ts",
-        is_json_object(F.col("value")).alias("is_json"),
-        *[payload[w].alias(w) for w, _, _ in SCORED_FIELDS],
-    )
+    parsed = parse_payload(scored, SCORED_KEY, SCORED_MESSAGE)
     if dedup:
         parsed = parsed.dropDuplicates(list(SCORED_KEY))
     missing = None

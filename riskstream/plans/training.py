@@ -56,25 +56,23 @@ def fit_logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_and_fit(spark: SparkSession, data_dir: str, preset: str = "full") -> tuple[DataFrame, DataFrame, PipelineModel]:
-    """Features, set-aside rules, keyed 80/20 split and a fitted model."""
+def split_and_fit(
+    spark: SparkSession, data_dir: str, preset: str = "full"
+) -> tuple[DataFrame, DataFrame, PipelineModel, DataFrame]:
+    """Features, set-aside rules, keyed 80/20 split and a fitted model.
+
+    Returns (train, test, model, parts); `parts` is the cached split table
+    behind train and test, to unpersist when done.
+    """
     numeric = NUMERIC_FEATURES[preset]
     rows = ML.complete_rows(_prepared(spark, data_dir, preset), numeric)
     split_cols = ["Transaction_ID", "User_ID", "Timestamp", "Transaction_Amount", *CATEGORICAL_COLUMNS, LABEL_COLUMN]
-    parts = ML.assign_split(rows, columns=split_cols)
+    # The split rows feed the indexer pass, the optimizer's iterations and
+    # the evaluation, so the feature work above runs once and is kept.
+    parts = ML.assign_split(rows, columns=split_cols).persist()
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
-    return train, test, ML.fit(train, numeric)
-
-
-def evaluate(model: PipelineModel, test: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Confusion matrix, exact AUC and weighted precision/recall on `test`."""
-    scored = E.with_prediction(ML.fraud_score(model, ML.with_label(test)))
-    return (
-        E.confusion_matrix(scored),
-        E.roc_auc_exact(scored),
-        E.weighted_precision_recall(scored),
-    )
+    return train, test, ML.fit(train, numeric), parts
 
 
 def train_fraud_model(
@@ -85,19 +83,28 @@ def train_fraud_model(
     Returns one row: train_rows, test_rows, auc, weighted_precision and
     weighted_recall on the test part.
     """
-    train, test, model = split_and_fit(spark, data_dir, preset)
+    train, test, model, parts = split_and_fit(spark, data_dir, preset)
     path = model_path or shared_dir(spark, "models", f"fraud_{preset}")
     ML.save_model(model, path)
-    cm, auc, pr = evaluate(model, test)
+    out = report(spark, train, test, model, verbose)
+    parts.unpersist()
+    return out
+
+
+def report(spark: SparkSession, train: DataFrame, test: DataFrame, model: PipelineModel, verbose: bool = False) -> DataFrame:
+    """One-row hold-out report: sizes, AUC and weighted precision/recall."""
+    scored = E.with_prediction(ML.fraud_score(model, ML.with_label(test))).persist()
+    cm = E.confusion_matrix(scored)
+    auc = E.roc_auc_exact(scored).first()["auc"]
+    pr = E.weighted_precision_recall(scored).first()
+    row = (train.count(), test.count(), auc, pr["weighted_precision"], pr["weighted_recall"])
     if verbose:
         cm.orderBy(LABEL_COLUMN, "prediction").show()
-    sizes = train.select(F.count(F.lit(1))).scalar(), test.select(F.count(F.lit(1))).scalar()
-    return pr.select(
-        sizes[0].alias("train_rows"),
-        sizes[1].alias("test_rows"),
-        auc.select("auc").scalar().alias("auc"),
-        "weighted_precision",
-        "weighted_recall",
+        print(f"AUC = {auc}\nWeighted precision = {row[3]}\nWeighted recall = {row[4]}")
+    scored.unpersist()
+    return spark.createDataFrame(
+        [row],
+        "train_rows bigint, test_rows bigint, auc double, weighted_precision double, weighted_recall double",
     )
 
 
@@ -108,7 +115,7 @@ def train_fraud_model_base(spark: SparkSession, data_dir: str, model_path: str |
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of the hold-out rows before saving and after reloading the model."""
-    _, test, model = split_and_fit(spark, data_dir)
+    _, test, model, _ = split_and_fit(spark, data_dir)
     path = model_path or shared_dir(spark, "models", "roundtrip")
     ML.save_model(model, path)
     loaded = ML.load_model(path)
@@ -133,7 +140,8 @@ def backfill_scores(
     back from it, which also cuts the lineage of the result.
     """
     if model is None:
-        _, _, model = split_and_fit(spark, data_dir)
+        _, _, model, parts = split_and_fit(spark, data_dir)
+        parts.unpersist()
     decoded = M.scorable(M.decode_records(read_table(spark, data_dir, "txn_messages")))
     feats = history_features(decoded, risk_threshold)
     scored = ML.flag_fraud(ML.fraud_score(model, feats), flag_threshold).select(
