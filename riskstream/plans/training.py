@@ -26,7 +26,11 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "training_rows")
+    return prepare(read_table(spark, data_dir, "training_rows"), preset)
+
+
+def prepare(rows: DataFrame, preset: str) -> DataFrame:
+    """Add the ten-minute features when the feature set uses them."""
     if "avg_amount_10m" in NUMERIC_FEATURES[preset]:
         rows = ML.with_training_features(rows)
     return rows
@@ -64,8 +68,13 @@ def split_and_fit(
     Returns (train, test, model, parts); `parts` is the cached split table
     behind train and test, to unpersist when done.
     """
+    return split_rows_and_fit(read_table(spark, data_dir, "training_rows"), preset)
+
+
+def split_rows_and_fit(raw: DataFrame, preset: str = "full") -> tuple[DataFrame, DataFrame, PipelineModel, DataFrame]:
+    """split_and_fit over a labelled payments frame."""
     numeric = NUMERIC_FEATURES[preset]
-    rows = ML.complete_rows(_prepared(spark, data_dir, preset), numeric)
+    rows = ML.complete_rows(prepare(raw, preset), numeric)
     split_cols = ["Transaction_ID", "User_ID", "Timestamp", "Transaction_Amount", *CATEGORICAL_COLUMNS, LABEL_COLUMN]
     # The split rows feed the indexer pass, the optimizer's iterations and
     # the evaluation, so the feature work above runs once and is kept.
@@ -83,12 +92,8 @@ def train_fraud_model(
     Returns one row: train_rows, test_rows, auc, weighted_precision and
     weighted_recall on the test part.
     """
-    train, test, model, parts = split_and_fit(spark, data_dir, preset)
     path = model_path or shared_dir(spark, "models", f"fraud_{preset}")
-    ML.save_model(model, path)
-    out = report(spark, train, test, model, verbose)
-    parts.unpersist()
-    return out
+    return fit_and_report(spark, read_table(spark, data_dir, "training_rows"), path, preset, verbose)
 
 
 def report(spark: SparkSession, train: DataFrame, test: DataFrame, model: PipelineModel, verbose: bool = False) -> DataFrame:
@@ -108,6 +113,17 @@ def report(spark: SparkSession, train: DataFrame, test: DataFrame, model: Pipeli
     )
 
 
+def fit_and_report(
+    spark: SparkSession, raw: DataFrame, model_path: str, preset: str = "full", verbose: bool = False
+) -> DataFrame:
+    """Train on a labelled payments frame, save the model, return the report row."""
+    train, test, model, parts = split_rows_and_fit(raw, preset)
+    ML.save_model(model, model_path)
+    out = report(spark, train, test, model, verbose)
+    parts.unpersist()
+    return out
+
+
 def train_fraud_model_base(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The second training script: no risk score and no ten-minute features."""
     return train_fraud_model(spark, data_dir, model_path, preset="base")
