@@ -31,17 +31,20 @@ def first_per_transaction(valid: DataFrame) -> DataFrame:
     return valid.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
 
 
-def not_stored(candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def not_stored(
+    candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = 1_000_000, size_bound: int | None = None
+) -> DataFrame:
     """Candidates whose transaction_id is not among `stored_ids`.
 
     The micro-batch is small and the stored table large, so the stored ids
     are first narrowed to those present in the batch with a semi join that
     broadcasts the batch's ids (only when their count is under
     `broadcast_limit`; otherwise both sides are shuffled). The narrowed set
-    is then anti-joined with the batch.
+    is then anti-joined with the batch. `size_bound`, when known (such as the
+    micro-batch's row count), stands in for counting the ids.
     """
     ids = candidates.select("transaction_id").distinct()
-    n = ids.count()
+    n = size_bound if size_bound is not None else ids.count()
     probe = F.broadcast(ids) if n <= broadcast_limit else ids
     seen = stored_ids.select("transaction_id").join(probe, "transaction_id", "left_semi").distinct()
     seen = F.broadcast(seen) if n <= broadcast_limit else seen
@@ -66,13 +69,13 @@ def to_table_rows(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def new_records(valid: DataFrame, stored_ids: DataFrame, created_at: str) -> DataFrame:
+def new_records(valid: DataFrame, stored_ids: DataFrame, created_at: str, size_bound: int | None = None) -> DataFrame:
     """First valid records of ids not stored yet, stamped with id and created_at.
 
     The arrival columns are kept so callers can order what they push.
     """
     first = first_per_transaction(valid)
-    return stamp_ingest(not_stored(first, stored_ids), created_at)
+    return stamp_ingest(not_stored(first, stored_ids, size_bound=size_bound), created_at)
 
 
 def new_rows(valid: DataFrame, stored_ids: DataFrame, table: str, created_at: str) -> DataFrame:

@@ -91,11 +91,14 @@ def ingest_batch(
     started = time.monotonic()
     parsed = S.parse_scored(batch.filter(F.col("topic") == topic), fallback).persist()
     try:
+        n = parsed.count()
+        if n == 0:
+            return 0
         valid = S.accepted(parsed)
         stored_ids = store.ids_before(spark, batch_id)
         if stored_ids is None:
             stored_ids = spark.createDataFrame([], "transaction_id string")
-        fresh = I.new_records(valid, stored_ids, created_at).persist()
+        fresh = I.new_records(valid, stored_ids, created_at, size_bound=n).persist()
         rows = I.to_table_rows(fresh, store.table)
         stored = fresh.count()
         if stored:
@@ -118,7 +121,6 @@ def ingest_batch(
                 .when(F.col("_saved"), F.lit("saved"))
                 .otherwise(F.lit("duplicate"))
             )
-            n = parsed.count()
             entries = log.select(
                 F.xxhash64("topic", "topic_partition", "msg_offset").alias("log_id"),
                 "topic",
@@ -157,8 +159,6 @@ def start_ingest(
     stream = read_stream(spark, source, SCORED_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         ingest_batch(
             spark, batch, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored
         )

@@ -31,7 +31,11 @@ SCORED_COLUMNS = [f.name for f in SCORED_OUTPUT.fields]
 
 def score_batch(batch: DataFrame, model: PipelineModel, config: ScoringConfig) -> tuple[DataFrame, DataFrame]:
     """(scored rows, quarantined records) of one micro-batch of raw messages."""
-    decoded = M.decode_records(batch)
+    return score_decoded(M.decode_records(batch), model, config)
+
+
+def score_decoded(decoded: DataFrame, model: PipelineModel, config: ScoringConfig) -> tuple[DataFrame, DataFrame]:
+    """(scored rows, quarantined records) of decoded records."""
     bad = M.quarantine(decoded)
     good = M.scorable(decoded)
     feats = rolling_features(
@@ -83,9 +87,13 @@ def start_scoring(
     stream = read_stream(spark, source, RAW_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # The decoded batch feeds the quarantine, both sides of the feature
+        # join and the routing, so it is parsed once and kept for the batch.
+        decoded = M.decode_records(batch).persist()
+        if decoded.count() == 0:
+            decoded.unpersist()
             return
-        scored, bad = score_batch(batch, model, config)
+        scored, bad = score_decoded(decoded, model, config)
         scored = scored.persist()
         try:
             if quarantine_path:
@@ -99,6 +107,7 @@ def start_scoring(
                 write_json(scored, alerts, batch_id)
         finally:
             scored.unpersist()
+            decoded.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
