@@ -14,12 +14,23 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+def _constants() -> dict[str, str]:
+    from riskstream.plans.messages_sql import REFERENCE_SQL as messages
+    from riskstream.plans.training_sql import REFERENCE_SQL as training
+
+    return {**messages, **training}
+
+
 def reference_sql(name: str) -> str:
     """SQL text stating what the job `name` returns."""
+    constants = _constants()
+    if name in constants:
+        return constants[name]
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
 def reference_sql_names() -> list[str]:
     """Jobs that have reference SQL."""
-    return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))
+    files = [f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql")]
+    return sorted(set(files) | set(_constants()))
