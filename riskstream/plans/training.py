@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,13 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input of each labelled payment: numerics then one-hot blocks,
     with categories indexed over the whole table."""
     numeric = NUMERIC_FEATURES["full"]
-    rows = ML.complete_rows(_prepared(spark, data_dir, "full"), numeric, label=None)
+    table = read_table(spark, data_dir, "training_rows")
+    rows = ML.complete_rows(prepare(table, "full"), numeric, label=None)
     stages = ML.feature_pipeline(numeric)
-    indexer = stages[0].fit(rows)
-    encoded = stages[1].fit(indexer.transform(rows)).transform(indexer.transform(rows))
-    assembled = stages[2].transform(encoded)
-    from pyspark.ml.functions import vector_to_array
-
+    # Categories are indexed over every stored row, as category_indexes counts them.
+    indexer = stages[0].fit(table)
+    indexed = indexer.transform(rows)
+    assembled = stages[2].transform(stages[1].fit(indexed).transform(indexed))
     return assembled.select("Transaction_ID", LABEL_COLUMN, vector_to_array("features").alias("features"))
 
 
