@@ -171,7 +171,10 @@ def health_summary(txns: DataFrame, alerts: DataFrame, as_of: str, cap: int = 50
     """Payments in the 24 hours before `as_of` (no upper bound) and the
     recent alert count: flagged alerts over all time, capped at `cap`."""
     since = since_literal(as_of, 24)
-    flagged = alerts.filter(F.col("fraud_flag") == 1).select(F.count(F.lit(1))).scalar()
+    # Only whether `cap` flagged alerts exist matters, so each task stops
+    # reading once it has found `cap` of them.
+    flagged = alerts.filter(F.col("fraud_flag") == 1).select(F.lit(1).alias("one")).limit(cap)
+    flagged = flagged.select(F.count(F.lit(1))).scalar()
     return txns.filter(F.col("event_time") > since).agg(
         F.count(F.lit(1)).alias("total_transactions_24h"),
     ).select(
