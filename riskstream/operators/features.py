@@ -111,3 +111,39 @@ def rolling_features(
 def fill_feature_nulls(df: DataFrame) -> DataFrame:
     """Null rolling mean -> 0.0 and null rolling count -> 0."""
     return df.fillna({"avg_amount_10m": 0.0, "risky_count_10m": 0})
+
+
+# The same features as one Spark SQL statement over a view with columns
+# (row_key, user_id, sec, amount, risk): per-second partial sums, a named
+# range window over day buckets with a 600-second overlap, and a join back.
+ROLLING_FEATURES_SQL = """
+WITH per_sec AS (
+  SELECT user_id, sec, sum(amount) AS s_amt, count(amount) AS n_amt,
+         count_if(risk >= {risk}) AS n_risky
+  FROM {view} GROUP BY user_id, sec),
+spread AS (
+  SELECT *, explode(CASE WHEN sec IS NULL THEN array(CAST(NULL AS BIGINT))
+                         ELSE sequence(floor(sec / {bucket}), floor((sec + {frame}) / {bucket})) END) AS bucket,
+         floor(sec / {bucket}) AS home
+  FROM per_sec),
+framed AS (
+  SELECT user_id, sec, bucket, home,
+         sum(s_amt) OVER w AS f_amt, sum(n_amt) OVER w AS f_n, sum(n_risky) OVER w AS f_risky
+  FROM spread
+  WINDOW w AS (PARTITION BY user_id, bucket ORDER BY sec RANGE BETWEEN {frame} PRECEDING AND CURRENT ROW)),
+feats AS (SELECT * FROM framed WHERE bucket <=> home)
+SELECT r.row_key,
+       CASE WHEN f.f_n > 0 THEN f.f_amt / f.f_n ELSE 0.0D END AS avg_amount_10m,
+       CAST(coalesce(f.f_risky, 0) AS INT) AS risky_count_10m
+FROM {view} r LEFT JOIN feats f ON r.user_id <=> f.user_id AND r.sec <=> f.sec
+"""
+
+
+def rolling_features_sql(
+    spark, view: str, risk_threshold: float = 0.75, frame: int = FRAME_SECONDS, bucket_seconds: int = DAY_SECONDS
+) -> DataFrame:
+    """rolling_features written as SQL over a registered view with columns
+    row_key, user_id, sec, amount and risk; returns row_key and the features."""
+    return spark.sql(
+        ROLLING_FEATURES_SQL.format(view=view, risk=float(risk_threshold), frame=int(frame), bucket=int(bucket_seconds))
+    )

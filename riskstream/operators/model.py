@@ -81,6 +81,11 @@ def with_training_features(rows: DataFrame, risk_threshold: float = 0.75) -> Dat
     )
 
 
+def drop_identifiers(df: DataFrame) -> DataFrame:
+    """Drop the two ids and the two time columns before training."""
+    return df.drop("Transaction_ID", "User_ID", "Timestamp", "event_time")
+
+
 def complete_rows(df: DataFrame, numeric: Sequence[str], label: str | None = LABEL_COLUMN) -> DataFrame:
     """Rows with every numeric feature (and the label, when given) present."""
     cond = F.lit(True)

@@ -57,6 +57,38 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def transaction_count(txns: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Rows with event_time strictly after since (one row, `count`)."""
+    return lookback(txns, as_of, hours, inclusive=False).agg(F.count(F.lit(1)).alias("count"))
+
+
+def fraud_count(txns: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Flagged rows with event_time at or after since (one row, `count`)."""
+    flagged = lookback(txns, as_of, hours).filter(F.col("fraud_flag") == 1)
+    return flagged.agg(F.count(F.lit(1)).alias("count"))
+
+
+def average_score(txns: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Mean fraud_score of all rows at or after since, flagged or not (null when none)."""
+    return lookback(txns, as_of, hours).agg(F.avg("fraud_score").alias("average_score"))
+
+
+def flagged_alert_count(alerts: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Flagged alerts at or after since."""
+    return fraud_count(alerts, as_of, hours)
+
+
+def alert_count(alerts: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """All alert rows strictly after since."""
+    return transaction_count(alerts, as_of, hours)
+
+
+def average_alert_score(alerts: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Mean score of flagged alerts at or after since (null when none)."""
+    flagged = lookback(alerts, as_of, hours).filter(F.col("fraud_flag") == 1)
+    return flagged.agg(F.avg("fraud_score").alias("average_score"))
+
+
 def kpis(txns: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
     """Headline figures: payments, flagged payments, fraud rate and mean score.
 

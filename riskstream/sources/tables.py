@@ -80,3 +80,9 @@ def append_partitioned(df: DataFrame, path: str, batch_id: int, partition_by: tu
 
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     write_partitioned(out, path, tuple(partition_by) + ("batch_id",))
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a database table over JDBC (the driver jar must be on
+    the classpath). Each task writes its own partition in one transaction."""
+    df.write.jdbc(url, table, mode="append", properties=properties or {})

@@ -73,6 +73,26 @@ def read_stream(spark: SparkSession, source: Endpoint, schema: T.StructType) ->
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(source.name)
 
 
+def read_transaction_stream(spark: SparkSession, source: Endpoint) -> DataFrame:
+    """The raw payment topic as a stream of (msg_offset, topic_partition, arrival_ts, value)."""
+    return read_stream(spark, source, RAW_LOG_SCHEMA)
+
+
+def read_scored_stream(spark: SparkSession, source: Endpoint) -> DataFrame:
+    """The scored topics as a stream of (msg_offset, topic, topic_partition, arrival_ts, value)."""
+    return read_stream(spark, source, SCORED_LOG_SCHEMA)
+
+
+def with_lateness(stream: DataFrame, event_time: str = "event_time", delay: str = "10 minutes") -> DataFrame:
+    """Declare an event-time watermark `delay` behind the latest event seen.
+
+    Stateful operators downstream (de-duplication, windowed aggregates,
+    state with an event-time timeout) use it to drop late rows and evict
+    state; without one they keep every row.
+    """
+    return stream.withWatermark(event_time, delay)
+
+
 def write_json(df: DataFrame, sink: Endpoint, batch_id: int) -> None:
     """Write rows as one JSON text per row to a topic or to <folder>/batch_id=<n>.
 

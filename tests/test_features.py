@@ -58,3 +58,23 @@ def test_history_matches_brute_force(spark, sf001):
     for k, (avg, risky) in expected.items():
         assert got[k][1] == risky, k
         assert abs(got[k][0] - avg) <= 1e-9 * max(1.0, abs(avg)), k
+
+
+def test_sql_rendition_equals_dataframe_version(spark, sf001):
+    decoded = M.decode_records(read_table(spark, sf001, "txn_messages")).filter("is_json")
+    view = decoded.select(
+        F.concat_ws(":", "topic_partition", "msg_offset").alias("row_key"),
+        F.col("User_ID").alias("user_id"),
+        F.unix_seconds("event_time").alias("sec"),
+        F.col("Transaction_Amount").alias("amount"),
+        F.col("Risk_Score").alias("risk"),
+    )
+    view.createOrReplaceTempView("rolling_input")
+    from riskstream.operators.features import rolling_features_sql
+
+    got = {r.row_key: (round(r.avg_amount_10m, 9), r.risky_count_10m) for r in rolling_features_sql(spark, "rolling_input").collect()}
+    want = history_features(M.decode_records(read_table(spark, sf001, "txn_messages"))).select(
+        F.concat_ws(":", "topic_partition", "msg_offset").alias("row_key"), "avg_amount_10m", "risky_count_10m"
+    )
+    want = {r.row_key: (round(r.avg_amount_10m, 9), r.risky_count_10m) for r in want.collect()}
+    assert got == want
