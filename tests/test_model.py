@@ -114,3 +114,18 @@ def test_roundtrip_scores_identical(spark, sf001):
     rows = P.model_roundtrip_scores(spark, sf001).collect()
     assert rows
     assert all(r.score_before == r.score_after and 0 <= r.score_before <= 1 for r in rows)
+
+
+def test_laws_with_ten_thousand_rows(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    parts = {r.part: r["count"] for r in P.train_test_split(spark, d).groupBy("part").count().collect()}
+    assert sum(parts.values()) >= 10_000
+    assert abs(parts["train"] / sum(parts.values()) - 0.8) <= 0.01
+    full = P.train_fraud_model(spark, d).first()
+    assert full.auc >= 0.70 and full.train_rows + full.test_rows > 10_000
+    base = P.train_fraud_model_base(spark, d).first()
+    assert base.auc > 0.60
+    fit = P.fit_logistic_probabilities(spark, d).agg(F.avg("probability"), F.avg("Fraud_Label")).first()
+    assert abs(fit[0] - fit[1]) <= 0.01 * fit[1]
