@@ -78,10 +78,34 @@ def consumer_event_time(text: Column, fallback: str) -> tuple[Column, Column]:
     return F.coalesce(parsed, fb), parsed.isNull()
 
 
+def micros_of_second(ntz: Column) -> Column:
+    """Microseconds within the second of a wall clock (0..999999)."""
+    secs = F.date_part(F.lit("SECOND"), ntz)
+    return (secs * F.lit(1_000_000)).cast("long") % F.lit(1_000_000)
+
+
+def hour_of(ntz: Column) -> Column:
+    """A wall clock truncated to its hour, computed from its fields.
+
+    date_trunc on TIMESTAMP_NTZ passes through the session time zone and
+    moves wall clocks that fall in a daylight-saving gap; field arithmetic
+    does not.
+    """
+    return F.make_timestamp_ntz(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.lit(0), F.lit(0))
+
+
+def wall_clock_text(ntz: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a wall clock, independent of the session zone."""
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), F.second(ntz),
+    )
+
+
 def wall_clock_as_utc(ntz: Column) -> Column:
     """A TIMESTAMP_NTZ wall clock read as a UTC instant, whatever the session zone."""
-    frac = F.date_format(ntz, "SSSSSS").cast("int") / F.lit(1_000_000.0)
+    secs = F.second(ntz).cast("decimal(16,6)") + micros_of_second(ntz).cast("decimal(16,6)") / F.lit(1_000_000)
     return F.make_timestamp(
         F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
-        (F.second(ntz) + frac).cast("decimal(16,6)"), F.lit("UTC"),
+        secs.cast("decimal(16,6)"), F.lit("UTC"),
     )

@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--features", choices=sorted(NUMERIC_FEATURES), default="full")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName("riskstream-train").getOrCreate()
+    spark = SparkSession.builder.appName("riskstream-train").config("spark.ui.enabled", "false").getOrCreate()
     fit_and_report(spark, load(spark, a.input), a.model, a.features, verbose=True).show()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions.numeric import round_half_up
+from riskstream.functions.timeparse import hour_of
 
 RECENT_COLUMNS = (
     "id",
@@ -126,7 +127,7 @@ def hourly_series(
 
     Hours without rows are absent; the first hour may be partial.
     """
-    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    hour = hour_of(F.col("event_time")).alias("hour")
     return (
         lookback(df, as_of, hours)
         .groupBy(hour)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from riskstream.config import BATCH_SECONDS, FALLBACK_EVENT_TIME
 from riskstream.functions.jsonfields import decode_object
-from riskstream.functions.timeparse import consumer_event_time
+from riskstream.functions.timeparse import consumer_event_time, micros_of_second, wall_clock_text
 from riskstream.operators.messages import parse_payload
 from riskstream.schemas import SCORED_FIELDS, SCORED_MESSAGE, SCORED_REQUIRED
 
@@ -88,9 +88,13 @@ def normalize_event_times(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME
 
 
 def event_time_text(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' plus '.fraction' without trailing zeros when non-zero."""
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """'yyyy-MM-dd HH:mm:ss' plus '.fraction' without trailing zeros when non-zero.
+
+    Built from the wall clock's fields, so the text does not depend on the
+    session time zone.
+    """
+    frac = F.regexp_replace(F.format_string("%06d", micros_of_second(ts)), "0+$", "")
+    base = wall_clock_text(ts)
     return F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
 
 

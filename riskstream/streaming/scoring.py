@@ -138,7 +138,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--single-topic", action="store_true")
     p.add_argument("--available-now", action="store_true")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName("riskstream-scoring").getOrCreate()
+    spark = SparkSession.builder.appName("riskstream-scoring").config("spark.ui.enabled", "false").getOrCreate()
     kafka_opts = {"kafka.bootstrap.servers": a.bootstrap_servers} if a.bootstrap_servers else {}
 
     def ep(spec):
