@@ -12,6 +12,7 @@ from riskstream.sources.tables import read_table
 
 
 def test_edge_cases(spark):
+    # Made-up payments for the test.
     rows = [
         ("T1", "U1", 0, 100.0, 0.70),
         ("T2", "U1", 600, 200.0, 0.75),

@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
 def _payment(**fields):
+    # Made-up payment message for the test.
     base = {
         "Transaction_ID": "TXN_1",
         "User_ID": "USER_1",
@@ -130,6 +131,7 @@ def test_consumer_time_rules(spark, text, expected, fallback):
 def test_parse_scored_defaults_and_rejects(spark):
     import json
 
+    # Made-up scored messages for the test.
     full = {
         "Transaction_ID": "T1",
         "User_ID": "U1",

@@ -10,6 +10,7 @@ from riskstream.plans import training as P
 
 
 def _scores(spark):
+    # Made-up labels and scores for the test.
     rows = [(1, 0.9), (1, 0.7), (1, 0.4), (0, 0.6), (0, 0.55), (0, 0.4), (0, 0.2), (0, 0.1), (None, 0.99)]
     return spark.createDataFrame(rows, "Fraud_Label int, fraud_score double")
 

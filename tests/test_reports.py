@@ -13,6 +13,7 @@ SCHEMA = (
     "id long, transaction_id string, user_id string, transaction_amount double, event_time timestamp_ntz, "
     "fraud_flag int, fraud_score double, location string"
 )
+# Made-up stored payments for the test.
 ROWS = [
     (1, "A", "U1", 1.0, dt.datetime(2024, 1, 1, 12, 29, 59), 1, 0.99, "Tokyo"),
     (2, "B", "U1", 1.0, dt.datetime(2024, 1, 1, 12, 30, 0), 1, 0.90, "Tokyo"),
