@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskstream.operators import ingest as I
 from riskstream.operators import scored as S
 from riskstream.sources.tables import append_partitioned
-from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, read_stream
+from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream
 
 
 @dataclass(frozen=True)
@@ -159,6 +159,7 @@ def start_ingest(
     stream = read_stream(spark, source, SCORED_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        adapt_batch_session(batch)
         ingest_batch(
             spark, batch, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored
         )

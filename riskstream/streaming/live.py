@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import reports as R
 from riskstream.streaming.ingest import StoreTable
-from riskstream.streaming.sources import Endpoint, read_stream
+from riskstream.streaming.sources import Endpoint, read_stream, shuffle_partitions
 from riskstream.schemas import PROCESSING_LOG
 
 Refresher = Callable[[SparkSession, int, DataFrame | None], None]
@@ -118,6 +118,7 @@ def start_processing_stats(
     delay: str = "1 hour",
     available_now: bool = False,
     warn_ms: int = 100,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of stored messages and their mean handling time.
 
@@ -156,4 +157,5 @@ def start_processing_stats(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()

@@ -24,7 +24,7 @@ from riskstream.operators import model as ML
 from riskstream.operators.features import rolling_features
 from riskstream.schemas import SCORED_OUTPUT
 from riskstream.sources.tables import append_partitioned
-from riskstream.streaming.sources import RAW_LOG_SCHEMA, Endpoint, read_stream, write_json
+from riskstream.streaming.sources import RAW_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream, write_json
 
 SCORED_COLUMNS = [f.name for f in SCORED_OUTPUT.fields]
 
@@ -87,6 +87,7 @@ def start_scoring(
     stream = read_stream(spark, source, RAW_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        adapt_batch_session(batch)
         # The decoded batch feeds the quarantine, both sides of the feature
         # join and the routing, so it is parsed once and kept for the batch.
         decoded = M.decode_records(batch).persist()

@@ -6,6 +6,8 @@ and tests possible without a broker; Kafka is what production runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,3 +114,34 @@ def read_json_sink(spark: SparkSession, path: str, schema: T.StructType) -> Data
     text = spark.read.text(path)
     parsed = F.from_json(F.col("value"), schema, JSON_OPTIONS).alias("r")
     return text.select(parsed).select("r.*")
+
+
+def adapt_batch_session(batch: DataFrame) -> None:
+    """Let adaptive execution size the shuffles of a micro-batch, cached ones included.
+
+    foreachBatch hands each micro-batch over on the stream's own copy of the
+    session, so this changes nothing outside the query. Without it a batch
+    kept with persist() keeps the full shuffle-partition count and every
+    later action over it runs that many tasks.
+    """
+    batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stateful stream with `n` state partitions.
+
+    A stateful query fixes its partition count from the session setting at
+    its first start and keeps it in the checkpoint; the caller's setting is
+    restored as soon as the query has started.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

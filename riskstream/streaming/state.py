@@ -160,3 +160,31 @@ def dedup_within_watermark(parsed_stream: DataFrame, delay: str = "10 minutes")
             "fraud_score",
         )
     )
+
+
+def start_to_folder(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
+    available_now: bool = False,
+    trigger_seconds: int = 5,
+):
+    """Append a stateful stream's rows to a Parquet folder, checkpointed.
+
+    The file sink records each committed batch in its log, so a restart
+    neither loses nor repeats rows. `state_partitions` fixes the state
+    partition count at the first start.
+    """
+    from riskstream.streaming.sources import shuffle_partitions
+
+    writer = (
+        stream.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
+    )
+    with shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
