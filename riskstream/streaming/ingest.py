@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import ingest as I
@@ -36,8 +37,13 @@ class StoreTable:
     existing: DataFrame | None = None
 
     def appended(self, spark: SparkSession) -> DataFrame | None:
+        """Rows appended so far, read with the table's schema when it is known
+        (so no file footers are read to infer it), or None before the first."""
+        reader = spark.read
+        if self.existing is not None:
+            reader = reader.schema(T.StructType(self.existing.schema.fields + [T.StructField("batch_id", T.LongType())]))
         try:
-            return spark.read.parquet(self.path)
+            return reader.parquet(self.path)
         except AnalysisException:  # nothing appended yet
             return None
 
