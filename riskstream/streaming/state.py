@@ -50,9 +50,20 @@ def _frame_sums(secs: np.ndarray, amts: np.ndarray, has: np.ndarray, risky: np.n
     return ca[hi] - ca[lo], ch[hi] - ch[lo], cr[hi] - cr[lo]
 
 
-def _update_features(frame: int, risk_threshold: float):
+def _update_features(frame: int, risk_threshold: float, evict: bool = False):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # No row of this user for a whole frame behind the watermark:
+            # nothing in its state can enter a future frame.
+            state.remove()
+            return
         pdf = pd.concat(list(batches), ignore_index=True)
+        if evict:
+            # Rows whose event time is behind the watermark are late: drop them.
+            wm_secs = state.getCurrentWatermarkMs() / 1000.0
+            pdf = pdf[pdf["sec"].notna() & (pdf["sec"] >= wm_secs)].reset_index(drop=True)
+            if pdf.empty:
+                return
         if state.exists:
             secs0, amts0, has0, risky0 = state.get
         else:
@@ -86,6 +97,9 @@ def _update_features(frame: int, risk_threshold: float):
         if len(s_all):
             keep = s_all >= s_all.max() - frame
             state.update((s_all[keep].tolist(), a_all[keep].tolist(), h_all[keep].tolist(), r_all[keep].tolist()))
+            if evict:
+                expires = max((int(s_all.max()) + frame) * 1000, state.getCurrentWatermarkMs() + 1)
+                state.setTimeoutTimestamp(expires)
         yield pd.DataFrame(
             {
                 "msg_offset": pdf["msg_offset"],
@@ -101,7 +115,11 @@ def _update_features(frame: int, risk_threshold: float):
 
 
 def rolling_features_stateful(
-    decoded_stream: DataFrame, risk_threshold: float = 0.75, frame: int = FRAME_SECONDS
+    decoded_stream: DataFrame,
+    risk_threshold: float = 0.75,
+    frame: int = FRAME_SECONDS,
+    late: str = "keep",
+    delay: str = "10 minutes",
 ) -> DataFrame:
     """Ten-minute features that see rows of earlier micro-batches.
 
@@ -112,6 +130,13 @@ def rolling_features_stateful(
     in event order this equals the history features; a row that arrives
     after newer rows evicted its frame sees only what remains. Rows without
     an event time are averaged with the other untimed rows of their batch.
+
+    late="keep" scores every row and keeps a user's state for as long as the
+    query runs. late="drop" declares an event-time watermark `delay` behind
+    the newest event: rows behind it (and rows without an event time) are
+    dropped before scoring, and a user's state is removed once the watermark
+    has passed its newest second by a whole frame, so state stays bounded by
+    the users active in the last frame.
     """
     rows = decoded_stream.filter(F.col("is_json")).select(
         "msg_offset",
@@ -122,12 +147,17 @@ def rolling_features_stateful(
         "Transaction_Amount",
         "Risk_Score",
     )
+    if late not in ("keep", "drop"):
+        raise ValueError("late must be 'keep' or 'drop'")
+    evict = late == "drop"
+    if evict:
+        rows = rows.withWatermark("event_time", delay)
     return rows.groupBy("User_ID").applyInPandasWithState(
-        _update_features(frame, risk_threshold),
+        _update_features(frame, risk_threshold, evict),
         FEATURE_OUTPUT,
         FEATURE_STATE,
         "append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.EventTimeTimeout if evict else GroupStateTimeout.NoTimeout,
     )
 
 

@@ -282,3 +282,31 @@ def test_stateful_features_equal_history_on_ordered_input(spark, tmp_path):
     batch = history_features(M.decode_records(spark.createDataFrame(rows, RAW_LOG_SCHEMA)))
     want = {r.msg_offset: (round(r.avg_amount_10m, 9), r.risky_count_10m) for r in batch.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("late", ["keep", "drop"])
+def test_stateful_features_late_rows(spark, tmp_path, late):
+    from riskstream.operators import messages as M
+
+    def row(off, user, secs, amount):
+        # Made-up payment for the test.
+        p = _payment(off, user, secs, 0.9, amount)
+        return (off, 0, T0 + dt.timedelta(seconds=secs), json.dumps(p))
+
+    src = str(tmp_path / "src")
+    _write_chunk(spark, src, "c0000", [row(1, "A", 0, 10.0), row(2, "A", 100, 20.0)], RAW_LOG_SCHEMA)
+    _write_chunk(spark, src, "c0001", [row(3, "B", 5000, 30.0)], RAW_LOG_SCHEMA)
+    _write_chunk(spark, src, "c0002", [row(4, "A", 150, 40.0), row(5, "B", 5100, 50.0)], RAW_LOG_SCHEMA)
+    stream = read_stream(spark, Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1}), RAW_LOG_SCHEMA)
+    out = str(tmp_path / "out")
+    q = ST.start_to_folder(
+        ST.rolling_features_stateful(M.decode_records(stream, dedup=False), late=late),
+        out, str(tmp_path / "ckpt"), state_partitions=2, available_now=True,
+    )
+    q.awaitTermination()
+    got = {r.msg_offset: (r.avg_amount_10m, r.risky_count_10m) for r in spark.read.parquet(out).collect()}
+    assert got[1] == (10.0, 1) and got[2] == (15.0, 2) and got[3] == (30.0, 1) and got[5] == (40.0, 2)
+    if late == "keep":
+        assert got[4] == (70.0 / 3, 3)  # sees both earlier rows of A
+    else:
+        assert 4 not in got  # behind the watermark set by B's rows
