@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import reports as R
 from riskstream.streaming.ingest import StoreTable
-from riskstream.streaming.sources import Endpoint, read_stream, shuffle_partitions
+from riskstream.streaming.sources import Endpoint, shuffle_partitions
 from riskstream.schemas import PROCESSING_LOG
 
 Refresher = Callable[[SparkSession, int, DataFrame | None], None]

@@ -7,12 +7,10 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskstream.config import NUMERIC_FEATURES, SINGLE_TOPIC, TWO_TOPIC
 from riskstream.operators import model as ML
 from riskstream.operators import reports as R
-from riskstream.operators import scored as S
 from riskstream.schemas import SCORED_OUTPUT
 from riskstream.streaming import live as L
 from riskstream.streaming import state as ST
@@ -31,6 +29,14 @@ CATS = {
 }
 
 
+def _after_t0(seconds):
+    return T0 + dt.timedelta(seconds=seconds)
+
+
+def _after_march_20(seconds):
+    return dt.datetime(2026, 3, 20) + dt.timedelta(seconds=seconds)
+
+
 def _payment(i, user, secs, risk, amount=10.0):
     # Made-up payment for the test.
     d = {
@@ -156,7 +162,7 @@ def test_ingest_first_arrival_wins_and_replay_is_idempotent(spark, tmp_path):
         "event_time timestamp_ntz, fraud_flag int, fraud_score double, location string, created_at timestamp_ntz",
     )
     store = StoreTable("alerts", str(tmp_path / "alerts"), existing)
-    t = lambda s: T0 + dt.timedelta(seconds=s)
+    t = _after_t0
     b0 = [
         (5, "fraud_alerts", 0, t(5), _scored_msg("A", 1.0)),
         (3, "fraud_alerts", 1, t(3), _scored_msg("A", 2.0)),  # earlier arrival of A wins
@@ -196,7 +202,7 @@ def test_live_kpis_stream_matches_batch(spark, tmp_path):
         "merchant_category string, risk_score double, created_at timestamp_ntz",
     )
     src = str(tmp_path / "src")
-    t = lambda s: T0 + dt.timedelta(seconds=s)
+    t = _after_t0
     for i in range(3):
         rows = [
             (i * 10 + j, "all_transactions", 0, t(i * 10 + j),
@@ -243,7 +249,7 @@ def test_alert_feed_push_and_shares(spark):
 
 def test_processing_stats_restart_keeps_figures(spark, tmp_path):
     src, snap, ckpt = str(tmp_path / "src"), str(tmp_path / "snap"), str(tmp_path / "ckpt")
-    t = lambda s: dt.datetime(2026, 3, 20) + dt.timedelta(seconds=s)
+    t = _after_march_20
     schema = "log_id long, topic string, msg_offset long, outcome string, elapsed_ms long, recorded_at timestamp"
     c0 = [(1, "all_transactions", 1, "saved", 100, t(1)), (1, "all_transactions", 1, "saved", 100, t(1)),
           (2, "fraud_alerts", 1, "saved", 250, t(2)), (3, "all_transactions", 2, "rejected", 999, t(3))]
