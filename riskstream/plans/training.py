@@ -12,7 +12,7 @@ from riskstream.operators import evaluation as E
 from riskstream.operators import messages as M
 from riskstream.operators import model as ML
 from riskstream.plans.messages import history_features
-from riskstream.sources.tables import read_table, shared_dir, write_partitioned
+from riskstream.sources.tables import materialize, read_table, shared_dir, write_partitioned
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted fraud probability of every labelled feature vector (fit on all of them)."""
     numeric = NUMERIC_FEATURES["full"]
-    rows = ML.complete_rows(_prepared(spark, data_dir, "full"), numeric)
+    rows = materialize(spark, ML.complete_rows(_prepared(spark, data_dir, "full"), numeric), "labelled_features")
     model = ML.fit(rows, numeric, max_iter=500, tol=1e-12)
     return ML.fraud_score(model, ML.with_label(rows)).select(
         "Transaction_ID", LABEL_COLUMN, F.col("fraud_score").alias("probability")

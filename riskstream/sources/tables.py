@@ -86,3 +86,17 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     """Append rows to a database table over JDBC (the driver jar must be on
     the classpath). Each task writes its own partition in one transaction."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the shared checkpoint folder
+    and read it back.
+
+    Used where several passes (an indexer fit, optimizer iterations,
+    scoring) would otherwise recompute the same upstream work; the written
+    table also cuts the lineage, so a lost executor costs a re-read rather
+    than a recomputation.
+    """
+    path = shared_dir(spark, "tables", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
