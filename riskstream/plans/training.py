@@ -132,7 +132,9 @@ def train_fraud_model_base(spark: SparkSession, data_dir: str, model_path: str |
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of the hold-out rows before saving and after reloading the model."""
-    _, test, model, _ = split_and_fit(spark, data_dir)
+    _, test, model, parts = split_and_fit(spark, data_dir)
+    test = materialize(spark, test, "holdout")
+    parts.unpersist()
     path = model_path or shared_dir(spark, "models", "roundtrip")
     ML.save_model(model, path)
     loaded = ML.load_model(path)
