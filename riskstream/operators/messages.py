@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskstream.config import SCORING_REQUIRED
 from riskstream.functions.jsonfields import is_json_object
@@ -19,7 +20,9 @@ from riskstream.schemas import RAW_FIELD_NAMES, RAW_PAYMENT
 RECORD_KEY = ("topic_partition", "msg_offset")
 
 
-def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup: bool = True) -> DataFrame:
+def decode_records(
+    messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup: bool = True, strict_text: bool = False
+) -> DataFrame:
     """One row per distinct record: key, arrival_ts, is_json, the 15 raw
     fields and the parsed event_time (UTC instant).
 
@@ -27,7 +30,7 @@ def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup
     exchange carries typed fields instead of raw text (and never the long
     free-text notes some messages carry).
     """
-    parsed = parse_payload(messages, key, RAW_PAYMENT)
+    parsed = parse_payload(messages, key, RAW_PAYMENT, strict_text)
     # De-duplicating on the key (rather than the whole row) lets callers'
     # column pruning reach through it, and keeps their filters above it so
     # the optimizer never re-parses the text inside a pushed-down filter.
@@ -35,15 +38,31 @@ def decode_records(messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup
     return distinct.withColumn("event_time", parse_payment_time(F.col("Timestamp")))
 
 
-def parse_payload(messages: DataFrame, key: tuple[str, ...], schema) -> DataFrame:
+def parse_payload(messages: DataFrame, key: tuple[str, ...], schema, strict_text: bool = False) -> DataFrame:
     """key, arrival_ts, is_json and the schema's fields of every row.
 
     The text is parsed once into a struct column; the fields are read from
     that column in a second projection, so the optimizer cannot turn one
     parse into one parse per field.
+
+    A text field given a JSON number reads as that number's text unless
+    strict_text is set: then text fields are parsed as VARIANT in the same
+    pass and kept only when the JSON value is a string (about twice the
+    cost of parsing them as text).
     """
-    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), schema).alias("_payload"))
-    fields = [F.col("_payload")[f.name].alias(f.name) for f in schema.fields]
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)} if strict_text else set()
+    parse_schema = T.StructType(
+        [T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields]
+    )
+    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), parse_schema).alias("_payload"))
+
+    def field(name: str) -> Column:
+        c = F.col("_payload")[name]
+        if name in text:
+            return F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
+        return c
+
+    fields = [field(f.name).alias(f.name) for f in schema.fields]
     # Text that is not a JSON object (null, empty, truncated, an array or a
     # scalar) parses to all-null fields, so a row with any field set is an
     # object; only all-null rows pay for a second, key-only parse.

@@ -208,3 +208,16 @@ def test_late_rows_brute_force(spark, sf001):
         high = et if high is None else max(high, et)
     assert got == expected
     assert expected
+
+
+def test_strict_text_rejects_numbers_in_text_fields(spark):
+    import json
+
+    # Made-up payment with a number where text belongs, for the test.
+    value = json.dumps({"Transaction_ID": 123, "User_ID": "Ué", "Transaction_Amount": 5.0, "Location": None})
+    df = spark.createDataFrame([(1, 0, T0, value), (2, 0, T0, "PING")], MSG_SCHEMA)
+    lax = {r.msg_offset: r for r in M.decode_records(df).collect()}
+    strict = {r.msg_offset: r for r in M.decode_records(df, strict_text=True).collect()}
+    assert lax[1].Transaction_ID == "123" and strict[1].Transaction_ID is None
+    assert strict[1].User_ID == "Ué" and strict[1].Transaction_Amount == 5.0 and strict[1].Location is None
+    assert strict[1].is_json and not strict[2].is_json and strict[2].User_ID is None
