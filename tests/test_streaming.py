@@ -316,3 +316,21 @@ def test_stateful_features_late_rows(spark, tmp_path, late):
         assert got[4] == (70.0 / 3, 3)  # sees both earlier rows of A
     else:
         assert 4 not in got  # behind the watermark set by B's rows
+
+
+def test_state_partitions_leave_session_setting_alone(spark, tmp_path):
+    from riskstream.operators import messages as M
+
+    src = str(tmp_path / "src")
+    _write_chunk(spark, src, "c0000", _raw_rows(0, 10), RAW_LOG_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = read_stream(spark, Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1}), RAW_LOG_SCHEMA)
+    q = ST.start_to_folder(
+        ST.rolling_features_stateful(M.decode_records(stream, dedup=False)),
+        str(tmp_path / "out"), str(tmp_path / "ckpt"), state_partitions=3, available_now=True,
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    q.awaitTermination()
+    ops = q.lastProgress["stateOperators"]
+    assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
