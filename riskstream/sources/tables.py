@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,7 +47,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         # A local session has a single machine, so a scratch folder is shared.
         base = tempfile.mkdtemp(prefix="riskstream-")
@@ -88,15 +89,38 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to a fresh folder under the shared checkpoint folder
-    and read it back.
+class Scratch:
+    """Intermediate tables of one job, in a fresh folder of the shared one.
 
-    Used where several passes (an indexer fit, optimizer iterations,
-    scoring) would otherwise recompute the same upstream work; the written
-    table also cuts the lineage, so a lost executor costs a re-read rather
-    than a recomputation.
+    A written table is read back from storage, so it cuts the lineage: a lost
+    executor costs a re-read, not a recomputation. `drop` removes tables that
+    this object wrote and that no later step reads.
     """
-    path = shared_dir(spark, "tables", name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = shared_dir(spark, "tables", name)
+        self._tables: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.path, f"{name}-{len(self._tables)}")
+        df.write.parquet(path)
+        self._tables[path] = name
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def rename(self, old: str, new: str) -> None:
+        """Call a written table `new` from now on; its files stay in place."""
+        self._tables = {path: new if name == old else name for path, name in self._tables.items()}
+
+    def drop(self, *names: str) -> None:
+        jvm = self.spark._jvm
+        for path in [p for p, name in self._tables.items() if name in names]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._tables[path] = ""
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder of the shared one and read it back,
+    where several passes would otherwise recompute the same upstream work."""
+    return Scratch(spark, name).write(df, name)
