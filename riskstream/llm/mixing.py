@@ -48,10 +48,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     `domains`, in that order. Documents without a known word are undecided."""
     weights = scratch.write(_word_weights(docs, labelled, domains, most_labelled), "weights")
     k = range(len(domains))
-    words = docs.select("doc_id", _words().alias("words"))
-    words = words.select("doc_id", F.size(F.array_remove("words", "")).alias("tokens"), F.explode("words").alias("word"))
-    sums = words.join(F.broadcast(weights), "word").groupBy("doc_id").agg(
-        F.max("tokens").cast("long").alias("tokens"), F.count(F.when(F.col("word") != "", 1)).alias("known"), *(F.sum(f"w{i}").alias(f"s{i}") for i in k)
+    words = docs.select("doc_id", F.explode(_words()).alias("word"))
+    filled = F.col("word") != ""
+    sums = words.join(F.broadcast(weights), "word", "left").groupBy("doc_id").agg(
+        F.count(F.when(filled, 1)).alias("tokens"), F.count(F.when(filled, F.col("w0"))).alias("known"), *(F.sum(f"w{i}").alias(f"s{i}") for i in k)
     )
     share = F.least(F.col("known"), F.lit(EVIDENCE)) / F.greatest(F.col("known"), F.lit(1))
     scores = [F.col(f"s{i}") * share for i in k]
