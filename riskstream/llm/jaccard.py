@@ -27,8 +27,8 @@ from riskstream.llm.hashing import mix, shingle_sets
 from riskstream.sources.tables import Scratch
 
 LEVELS = 6  # largest number of shared prefix tokens that is ever required
-COMMON_SHARE = 0.001  # a shingle in this share of the documents counts as common
-COMMON_MOST = 1 << 20  # common shingles that are ordered by count; others by hash
+COMMON = 16  # documents that hold a shingle for it to be ordered by count
+COMMON_MOST = 1 << 20  # shingles ordered by count, most common first; others by hash
 
 
 def _texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -41,24 +41,21 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def _common_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """(token, n): shingles that at least COMMON_SHARE of all documents hold.
+    """(token, n): shingles that many documents hold.
 
-    Each batch reports the shingles above that share of its own documents; no
-    shingle above the share overall can miss every batch. The table has at
-    most (mean set size / COMMON_SHARE) rows, however large the corpus.
+    Each batch reports those that it meets more than once, so counts are
+    somewhat low for the less common. They only set the order of tokens: any
+    one order gives the same links, a better one costs less. At most
+    COMMON_MOST rows, however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, n = np.unique(shingle_sets(_texts(batch), width)[0], return_counts=True)
-            keep = n >= max(4, COMMON_SHARE * batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[keep].view(np.int64)), pa.array(n[keep])], names=["token", "n"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["token", "n"])
 
-    least = COMMON_SHARE * docs.count()
-    counts = docs.select("text").mapInArrow(count, "token long, n long")
-    return counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "token").limit(COMMON_MOST)
 
 
 def _profiles(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -126,21 +123,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scrat
     )
 
 
-def _postings(profiles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _postings(profiles: DataFrame, percent: int) -> DataFrame:
     """Prefix tokens that several different sets hold: (token, id, n, pos,
     level, matches, leader). `level` says from which number of required matches
     on the token belongs to the prefix; `matches` is the number that the
     document asks for, from the candidates its one-match prefix would bring."""
     firsts = profiles.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"))
     overlap = F.ceil(F.lit(percent) * F.col("n") / 100)
-    tokens = scratch.write(
+    tokens = (
         profiles.join(firsts.select("doc_id"), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token")),
-        "tokens",
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
+        .repartition("token")  # one shuffle for the counts and the join below
     )
     lists = (
         tokens.groupBy("token")
-        .agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("leader"))
+        .agg(F.count("*").alias("size"), F.min(F.struct("id", "n", "pos")).alias("leader"))
         .where("size > 1")
     )
     level = F.greatest(F.lit(1), F.col("pos") - (F.col("n") - overlap) + 1)
@@ -166,13 +163,12 @@ def similar_groups(
     """
     scratch = Scratch(spark, "similar-groups")
     docs = docs.select("doc_id", "text")
-    table = _common_shingles(docs, width).orderBy(F.desc("n"), "token").limit(COMMON_MOST).toPandas()
+    table = _common_shingles(docs, width).toPandas()
     known = table["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     common = (known[order], table["n"].to_numpy(np.int64)[order])
     profiles = scratch.write(_profiles(docs, width, percent, common), "profiles")
-    postings = scratch.write(_postings(profiles, percent, scratch), "postings")
-    scratch.drop("tokens")
+    postings = scratch.write(_postings(profiles, percent), "postings")
 
     def fits(n: str, m: str):
         return 100 * F.least(n, m) >= percent * F.greatest(n, m)
@@ -188,38 +184,25 @@ def similar_groups(
     groups = connected_components(links, scratch)
     scratch.drop("sets", "pairs")
 
-    # The rest: in each list, pairs of different groups. All of them involve a
-    # member outside the list's largest group.
-    grouped = scratch.write(
-        postings.drop("leader").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
-    )
-    main = (
-        grouped.groupBy("token", "component").agg(F.count("*").alias("size"))
-        .groupBy("token").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1").select("token", F.col("main.component").alias("main"))
-    )
-    outside = scratch.write(grouped.join(main, "token").where("component <> main"), "outside")
-    x, y = outside.alias("x"), grouped.alias("y")
-    matches = F.greatest("x.matches", "y.matches")
-    cross = (
-        x.join(y, F.col("x.token") == F.col("y.token"))
-        .where(
-            (F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("x.main")) | (F.col("x.id") < F.col("y.id")))
-            & (F.greatest("x.level", "y.level") <= matches)
-            & fits("x.n", "y.n")
-        )
-        .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .agg(
-            F.count("*").alias("m"),
-            F.first(matches).alias("matches"),
-            F.first(F.col("x.n") + F.col("y.n")).alias("sizes"),
-            # Shared tokens come in the same order in both sets, so none can
-            # lie before the first one.
-            F.max(F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))).alias("most"),
-        )
-        .where((F.col("m") >= F.col("matches")) & (100 * F.col("most") >= percent * (F.col("sizes") - F.col("most"))))
+    # The rest: pairs of different groups. A document is held against the
+    # larger groups that share enough of its prefix tokens, then against those
+    # of their members that do.
+    members = postings.groupBy("id").agg(F.first("n").alias("n")).join(groups, "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    weight = members.groupBy("component").agg(F.struct(F.count("*").alias("size"), "component").alias("group"))
+    members = scratch.write(members.join(weight, "component").select("id", "n", "group"), "members")
+    grouped = scratch.write(postings.select("token", "id", "level", "matches").join(members, "id"), "grouped")
+    lists = grouped.groupBy("token", "group").agg(F.min("level").alias("lowest")).withColumnRenamed("group", "other")
+    near = (
+        grouped.join(lists, "token")
+        .where((F.col("group") < F.col("other")) & (F.greatest("level", "lowest") <= F.col("matches")))
+        .groupBy("id", "other").agg(F.count("*").alias("m"), F.first("matches").alias("matches"), F.first("n").alias("n"))
+        .where("m >= matches")
     )
+    prefixes = profiles.select(F.col("doc_id").alias("id"), "prefix")
+    x = near.join(prefixes, "id").select(F.col("id").alias("a"), F.col("n").alias("n_a"), "matches", "other", F.col("prefix").alias("prefix_a"))
+    y = members.join(prefixes, "id").select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"), "prefix")
+    cross = x.join(y, "other").where(fits("n_a", "n_b") & (F.size(F.array_intersect("prefix_a", "prefix")) >= F.col("matches")))
     more = _verified(cross, docs, width, percent, scratch)
     groups = connected_components(links.union(more), scratch)
 
@@ -234,5 +217,5 @@ def similar_groups(
         profiles.drop("prefix").join(classes, ["n_shingles", "sum_a", "sum_b"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
-    scratch.drop("postings", "grouped", "outside", "sets", "pairs", "links", "labels")
+    scratch.drop("postings", "grouped", "members", "sets", "pairs", "links", "labels")
     return result
