@@ -7,19 +7,22 @@ and ids already stored are skipped, across micro-batches and runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.schemas import ALERT_STORE_COLUMNS, TXN_STORE_COLUMNS
 
 ARRIVAL_ORDER = ("arrival_ts", "topic_partition", "msg_offset")
 
-# Ingested rows get ids derived from their record's position in the topic,
-# placed above this base so they never meet the surrogate ids of rows that
-# were stored before (numbered from 1).
-INGEST_ID_BASE = 1 << 40
-# Room for this many topic partitions in the derived ids.
-MAX_PARTITIONS = 1 << 10
+# Ids of ingested rows hold the record's offset in the low bits and its topic
+# partition, counted from 1, above them. So they never meet each other, nor the
+# surrogate ids of rows that were stored before (numbered from 1).
+OFFSET_BITS = 43
+
+
+def record_id(topic_partition: Column, msg_offset: Column) -> Column:
+    """The stored id of a record, from its position in the topic."""
+    return F.shiftleft(topic_partition.cast("long") + 1, OFFSET_BITS) + msg_offset
 
 
 def first_per_transaction(valid: DataFrame) -> DataFrame:
@@ -57,8 +60,7 @@ def stamp_ingest(rows: DataFrame, created_at: str) -> DataFrame:
     The id is derived from the record's (topic_partition, msg_offset), so a
     replay or rerun that stores the same first record gives the same id.
     """
-    rid = F.lit(INGEST_ID_BASE) + F.col("msg_offset") * F.lit(MAX_PARTITIONS) + F.col("topic_partition")
-    return rows.withColumn("id", rid.cast("long")).withColumn(
+    return rows.withColumn("id", record_id(F.col("topic_partition"), F.col("msg_offset"))).withColumn(
         "created_at", F.lit(created_at).cast("timestamp_ntz")
     )
 

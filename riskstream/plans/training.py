@@ -86,7 +86,7 @@ def split_rows_and_fit(raw: DataFrame, preset: str = "full") -> tuple[DataFrame,
 
 
 def train_fraud_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, preset: str = "full", verbose: bool = False
+    spark: SparkSession, data_dir: str, model_path: str | None = None, preset: str = "full", verbose: bool = True
 ) -> DataFrame:
     """Train on the labelled history, report hold-out quality, save the model.
 
@@ -161,8 +161,9 @@ def backfill_scores(
     if model is None:
         _, _, model, parts = split_and_fit(spark, data_dir)
         parts.unpersist()
-    decoded = M.scorable(M.decode_records(read_table(spark, data_dir, "txn_messages")))
-    feats = history_features(decoded, risk_threshold)
+    decoded = M.decode_records(read_table(spark, data_dir, "txn_messages"))
+    # Records that can't be scored still count in their user's features.
+    feats = M.scorable(history_features(decoded, risk_threshold))
     scored = ML.flag_fraud(ML.fraud_score(model, feats), flag_threshold).select(
         "msg_offset",
         "topic_partition",

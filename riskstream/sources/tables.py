@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.schemas import RAW_PAYMENT
@@ -29,12 +30,16 @@ TRAINING_SCHEMA = T.StructType(
 
 
 def read_training_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a header CSV of labelled payments with a fixed schema.
+    """Read a header CSV of labelled payments with fixed columns and types.
 
-    A declared schema avoids the extra inference pass over the whole file
-    and keeps types stable from run to run.
+    Columns are found by their name in the header, in any order; others are
+    left out, and a missing one is null, as is a value of another type.
     """
-    return spark.read.csv(path, header=True, schema=schema or TRAINING_SCHEMA, mode="PERMISSIVE")
+    rows = spark.read.csv(path, header=True)
+    fields = (schema or TRAINING_SCHEMA).fields
+    return rows.select(
+        *((F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in fields)
+    )
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -77,8 +82,6 @@ def append_partitioned(df: DataFrame, path: str, batch_id: int, partition_by: tu
     Replaying the same batch id overwrites that batch's partition instead
     of appending a second copy.
     """
-    from pyspark.sql import functions as F
-
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     write_partitioned(out, path, tuple(partition_by) + ("batch_id",))
 

@@ -4,7 +4,7 @@ Per micro-batch: parse and validate (rejected records go to a log with
 their reason), keep the first valid record per transaction id in arrival
 order, skip ids already in the table (rows written by this same batch id
 are excluded from that check, so a replayed batch rewrites identical
-rows), append the new rows under batch_id=<n>, and record every handled
+rows), append the new rows under consumer=<id>/batch_id=<n>, and record every handled
 message with its outcome and handling time in the processing log. After
 the batch, optional refresh callbacks rebuild report snapshots.
 """
@@ -27,10 +27,13 @@ from riskstream.sources.tables import append_partitioned
 from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream
 
 
+DIRECT = "direct"  # consumer name of batches stored without a stream
+
+
 @dataclass(frozen=True)
 class StoreTable:
     """A stored table: rows kept before (`existing`, may be None) plus the
-    rows this consumer appends under `path` (partitioned by batch_id)."""
+    rows that consumers append under `path`, each under its own id and batch_id."""
 
     table: str  # 'payments' or 'alerts'
     path: str
@@ -41,7 +44,7 @@ class StoreTable:
         (so no file footers are read to infer it), or None before the first."""
         reader = spark.read
         if self.existing is not None:
-            reader = reader.schema(T.StructType(self.existing.schema.fields + [T.StructField("batch_id", T.LongType())]))
+            reader = reader.schema(T.StructType(self.existing.schema.fields + [T.StructField("consumer", T.StringType()), T.StructField("batch_id", T.LongType())]))
         try:
             return reader.parquet(self.path)
         except AnalysisException:  # nothing appended yet
@@ -52,7 +55,7 @@ class StoreTable:
         parts = [self.existing] if self.existing is not None else []
         added = self.appended(spark)
         if added is not None:
-            parts.append(added.drop("batch_id"))
+            parts.append(added.drop("consumer", "batch_id"))
         if not parts:
             raise ValueError("empty table")
         out = parts[0]
@@ -60,14 +63,14 @@ class StoreTable:
             out = out.unionByName(p)
         return out
 
-    def ids_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def ids_before(self, spark: SparkSession, batch_id: int, consumer: str = DIRECT) -> DataFrame | None:
         """transaction_id of rows stored before this batch."""
         parts = []
         if self.existing is not None:
             parts.append(self.existing.select("transaction_id"))
         added = self.appended(spark)
         if added is not None:
-            parts.append(added.filter(F.col("batch_id") != batch_id).select("transaction_id"))
+            parts.append(added.filter((F.col("batch_id") != batch_id) | (F.col("consumer") != consumer)).select("transaction_id"))
         if not parts:
             return None
         out = parts[0]
@@ -87,13 +90,18 @@ def ingest_batch(
     reject_log: str | None,
     processing_log: str | None,
     on_stored: Callable[[SparkSession, int, DataFrame | None], None] | None = None,
+    consumer: str = DIRECT,
 ) -> int:
     """Store one micro-batch; returns the number of rows stored.
 
+    `consumer` names who counts the batch ids: consumers that share a table or
+    a log, or one that starts anew from batch 0, never replace each other's rows.
+
     on_stored(spark, batch_id, new_records) runs after the rows are written,
     with the stored records (arrival columns included), or None when the
     batch stored nothing.
     """
+    owned = lambda rows: rows.withColumn("consumer", F.lit(consumer))
     started = time.monotonic()
     parsed = S.parse_scored(batch.filter(F.col("topic") == topic), fallback).persist()
     try:
@@ -101,17 +109,17 @@ def ingest_batch(
         if n == 0:
             return 0
         valid = S.accepted(parsed)
-        stored_ids = store.ids_before(spark, batch_id)
+        stored_ids = store.ids_before(spark, batch_id, consumer)
         if stored_ids is None:
             stored_ids = spark.createDataFrame([], "transaction_id string")
         fresh = I.new_records(valid, stored_ids, created_at, size_bound=n).persist()
         rows = I.to_table_rows(fresh, store.table)
         stored = fresh.count()
         if stored:
-            append_partitioned(rows, store.path, batch_id)
+            append_partitioned(owned(rows), store.path, batch_id, ("consumer",))
         if reject_log:
             rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(*S.SCORED_KEY, "reject_reason")
-            append_partitioned(rejected, reject_log, batch_id)
+            append_partitioned(owned(rejected), reject_log, batch_id, ("consumer",))
         if processing_log:
             elapsed = int((time.monotonic() - started) * 1000)
             saved_keys = rows.select(
@@ -119,7 +127,7 @@ def ingest_batch(
             )
             log = parsed.select(*S.SCORED_KEY, "reject_reason", "transaction_id").withColumn(
                 "_id",
-                F.lit(I.INGEST_ID_BASE) + F.col("msg_offset") * F.lit(I.MAX_PARTITIONS) + F.col("topic_partition"),
+                I.record_id(F.col("topic_partition"), F.col("msg_offset")),
             )
             log = log.join(saved_keys.select("_id", F.lit(True).alias("_saved")), "_id", "left")
             outcome = (
@@ -135,7 +143,7 @@ def ingest_batch(
                 F.lit(elapsed // max(n, 1)).cast("long").alias("elapsed_ms"),
                 F.current_timestamp().alias("recorded_at"),
             )
-            append_partitioned(entries, processing_log, batch_id)
+            append_partitioned(owned(entries), processing_log, batch_id, ("consumer",))
         if on_stored is not None:
             on_stored(spark, batch_id, fresh if stored else None)
         fresh.unpersist()
@@ -166,8 +174,11 @@ def start_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         adapt_batch_session(batch)
+        # The stream's id is kept in its checkpoint: a restart goes on under it,
+        # a new checkpoint gets another.
+        consumer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         ingest_batch(
-            spark, batch, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored
+            spark, batch, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored, consumer
         )
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

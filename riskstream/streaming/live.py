@@ -31,9 +31,12 @@ def publish(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest published snapshot under `path`."""
+def latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest published snapshot under `path`, or the newest from before a
+    batch, which a replay of that batch has to start from."""
     snaps = spark.read.parquet(path)
+    if before is not None:
+        snaps = snaps.filter(F.col("batch_id") < before)
     newest = snaps.select(F.max("batch_id")).scalar()
     return snaps.filter(F.col("batch_id") == newest).drop("batch_id")
 
@@ -101,7 +104,7 @@ def feed_refresher(path: str, shares_path: str, keep: int = 20) -> Refresher:
     def refresh(spark: SparkSession, batch_id: int, new: DataFrame | None) -> None:
         if new is None:
             return
-        feed = latest(spark, path)
+        feed = latest(spark, path, before=batch_id)
         rows = push_to_feed(feed, new, keep).collect()
         current = spark.createDataFrame(rows, feed.schema)
         publish(current, path, batch_id)
@@ -115,15 +118,16 @@ def start_processing_stats(
     source: Endpoint,
     snapshot: str,
     checkpoint: str,
-    delay: str = "1 hour",
+    delay: str | None = None,
     available_now: bool = False,
     warn_ms: int = 100,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of stored messages and their mean handling time.
 
-    Entries written twice carry the same log_id and recorded_at, so they are
-    dropped with a watermark on recorded_at, which bounds the dedup state.
+    Entries written twice carry the same log_id and recorded_at and count once.
+    With a `delay`, such as "1 hour", entries that far behind the newest are
+    left out, which bounds the state; without one, all are counted.
     The running count and sum are one streaming aggregate whose state lives
     in the checkpoint, so a restart keeps the figures. Each micro-batch
     publishes the figures to `snapshot`.
@@ -131,11 +135,8 @@ def start_processing_stats(
     opts = dict(source.options)
     fmt = opts.pop("format", "parquet")
     log = spark.readStream.format(fmt).schema(PROCESSING_LOG).options(**opts).load(source.name)
-    saved = (
-        log.filter(F.col("outcome") == "saved")
-        .withWatermark("recorded_at", delay)
-        .dropDuplicates(["log_id", "recorded_at"])
-    )
+    saved = log.filter(F.col("outcome") == "saved")
+    saved = (saved.withWatermark("recorded_at", delay) if delay else saved).dropDuplicates(["log_id", "recorded_at"])
     running = saved.agg(
         F.count(F.lit(1)).alias("messages_processed"),
         F.coalesce(F.sum("elapsed_ms"), F.lit(0)).alias("elapsed_total"),

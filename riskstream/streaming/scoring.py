@@ -37,9 +37,9 @@ def score_batch(batch: DataFrame, model: PipelineModel, config: ScoringConfig) -
 def score_decoded(decoded: DataFrame, model: PipelineModel, config: ScoringConfig) -> tuple[DataFrame, DataFrame]:
     """(scored rows, quarantined records) of decoded records."""
     bad = M.quarantine(decoded)
-    good = M.scorable(decoded)
+    # Records that can't be scored still count in their user's features.
     feats = rolling_features(
-        good,
+        decoded.filter(F.col("is_json")),
         user="User_ID",
         event_second=F.unix_seconds(F.col("event_time")),
         amount="Transaction_Amount",
@@ -47,7 +47,7 @@ def score_decoded(decoded: DataFrame, model: PipelineModel, config: ScoringConfi
         risk_threshold=config.risk_threshold,
         frame=config.frame_seconds,
     )
-    scored = ML.flag_fraud(ML.fraud_score(model, feats), config.flag_threshold)
+    scored = ML.flag_fraud(ML.fraud_score(model, M.scorable(feats)), config.flag_threshold)
     out = scored.select(
         "msg_offset",
         "topic_partition",
