@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from riskstream.llm.html import parse_page
 
+CROWDED = 1000  # a site with at least one in so many of all pages is dealt over several tasks
+SLOTS = 256  # parts that the pages of such a site are dealt into
+
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
@@ -80,6 +83,13 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
         .join(sites, "host").where(F.col("pages") >= F.col("site_pages") / 20)
         .groupBy("host").agg(F.collect_set("path").alias("furniture"))
     )
+    # At most CROWDED sites can be crowded, so their names fit in every task.
+    crowded = sites.where(F.col("site_pages") >= pages.count() / CROWDED).select("host", F.lit(SLOTS).alias("slots"))
+    slots = F.coalesce("slots", F.lit(1))
+    furniture = furniture.join(F.broadcast(crowded), "host", "left").select(
+        "host", "furniture", F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")
+    )
+    pages = pages.join(F.broadcast(crowded), "host", "left").withColumn("slot", F.pmod(F.xxhash64("page_id"), slots).cast("int"))
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -90,5 +100,5 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
                 texts.append("\n\n".join(b.text for b in blocks if b.article or not low.intersection(b.paths)))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
-    joined = pages.join(furniture, "host", "left").select("page_id", "url", "html", "furniture")
+    joined = pages.join(furniture, ["host", "slot"], "left").select("page_id", "url", "html", "furniture")
     return joined.mapInPandas(extract, "page_id long, url string, text string")
