@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.llm.html import parse_page
@@ -49,18 +49,24 @@ def site_importance(pages: DataFrame) -> DataFrame:
             )
 
     nodes = pages.mapInPandas(merge, "host string, path string, style long, content long, n long, links double")
-    nodes = nodes.groupBy("host", "path", "style", "content").agg(F.sum("n").alias("n"), F.sum("links").alias("links"))
-
-    def entropy(rows: DataFrame, kind: str) -> DataFrame:
-        counts = rows.groupBy("host", "path", kind).agg(F.sum("n").alias("n"), F.sum("links").alias("links"))
-        total = F.sum("n")
-        share = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-        return counts.groupBy("host", "path").agg(
-            total.alias("pages"), F.when(total > 1, share).otherwise(1.0).alias(kind), (F.sum("links") / total).alias("links")
-        )
-
-    content, style = entropy(nodes, "content"), entropy(nodes, "style").select("host", "path", "style")
-    both = content.join(style, ["host", "path"])
+    # Both counts come out of one pass over the pages.
+    kinds = [[F.col("host"), F.col("path"), F.col("style")], [F.col("host"), F.col("path"), F.col("content")]]
+    counts = nodes.groupingSets(kinds, "host", "path", "style", "content").agg(
+        F.sum("n").alias("n"), F.sum("links").alias("links")
+    )
+    by_content = F.col("content").isNotNull()
+    total = F.sum(F.when(by_content, F.col("n")))
+
+    def entropy(rows: Column) -> Column:
+        share = (F.log(total) - F.sum(F.when(rows, F.col("n") * F.log("n"))) / total) / F.log(total)
+        return F.when(total > 1, share).otherwise(1.0)
+
+    both = counts.groupBy("host", "path").agg(
+        total.alias("pages"),
+        entropy(by_content).alias("content"),
+        entropy(~by_content).alias("style"),
+        (F.sum(F.when(by_content, F.col("links"))) / total).alias("links"),
+    )
     # Paragraphs have no child elements; only their content counts.
     importance = F.greatest("content", (F.col("content") + F.col("style")) / 2) * (1 - F.col("links"))
     return both.select("host", "path", "pages", importance.alias("importance"))
