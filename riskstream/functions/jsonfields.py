@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# No single quotes, and no "NaN" or "Infinity" for a number.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(value: Column) -> Column:
     """True when the text is a well-formed JSON object (not null, empty,
     truncated, an array or a scalar)."""
-    return F.json_object_keys(value).isNotNull()
+    # The key parser alone would take single quotes.
+    return F.json_object_keys(value).isNotNull() & F.from_json(value, "map<string,string>", STRICT_JSON).isNotNull()
 
 
 def decode_object(value: Column, schema: T.StructType) -> Column:
@@ -20,4 +24,4 @@ def decode_object(value: Column, schema: T.StructType) -> Column:
     JSON type is null; a value that is not a JSON object gives a null struct,
     so every field reads as null.
     """
-    return F.when(is_json_object(value), F.from_json(value, schema))
+    return F.when(is_json_object(value), F.from_json(value, schema, STRICT_JSON))

@@ -109,3 +109,9 @@ def wall_clock_as_utc(ntz: Column) -> Column:
         F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
         secs.cast("decimal(16,6)"), F.lit("UTC"),
     )
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The TIMESTAMP_NTZ wall clock of an instant in UTC, whatever the session zone."""
+    seconds = F.unix_micros(ts).cast("decimal(24,6)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

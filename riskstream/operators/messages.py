@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.config import SCORING_REQUIRED
-from riskstream.functions.jsonfields import is_json_object
+from riskstream.functions.jsonfields import STRICT_JSON, is_json_object
 from riskstream.functions.timeparse import parse_payment_time
 from riskstream.schemas import RAW_FIELD_NAMES, RAW_PAYMENT
 
@@ -21,7 +21,7 @@ RECORD_KEY = ("topic_partition", "msg_offset")
 
 
 def decode_records(
-    messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup: bool = True, strict_text: bool = False
+    messages: DataFrame, key: tuple[str, ...] = RECORD_KEY, dedup: bool = True, strict_text: bool = True
 ) -> DataFrame:
     """One row per distinct record: key, arrival_ts, is_json, the 15 raw
     fields and the parsed event_time (UTC instant).
@@ -38,23 +38,23 @@ def decode_records(
     return distinct.withColumn("event_time", parse_payment_time(F.col("Timestamp")))
 
 
-def parse_payload(messages: DataFrame, key: tuple[str, ...], schema, strict_text: bool = False) -> DataFrame:
+def parse_payload(messages: DataFrame, key: tuple[str, ...], schema, strict_text: bool = True) -> DataFrame:
     """key, arrival_ts, is_json and the schema's fields of every row.
 
     The text is parsed once into a struct column; the fields are read from
     that column in a second projection, so the optimizer cannot turn one
     parse into one parse per field.
 
-    A text field given a JSON number reads as that number's text unless
-    strict_text is set: then text fields are parsed as VARIANT in the same
-    pass and kept only when the JSON value is a string (about twice the
-    cost of parsing them as text).
+    A number field needs a JSON number and a text field a JSON string; else
+    the field is null. For that, text fields are parsed as VARIANT in the same
+    pass. Without strict_text they take numbers as their text, at about half
+    the cost.
     """
     text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)} if strict_text else set()
     parse_schema = T.StructType(
         [T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields]
     )
-    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), parse_schema).alias("_payload"))
+    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), parse_schema, STRICT_JSON).alias("_payload"))
 
     def field(name: str) -> Column:
         c = F.col("_payload")[name]

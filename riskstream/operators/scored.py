@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from riskstream.config import BATCH_SECONDS, FALLBACK_EVENT_TIME
 from riskstream.functions.jsonfields import decode_object
-from riskstream.functions.timeparse import consumer_event_time, micros_of_second, wall_clock_text
+from riskstream.functions.timeparse import consumer_event_time, micros_of_second, utc_wall_clock, wall_clock_text
 from riskstream.operators.messages import parse_payload
 from riskstream.schemas import SCORED_FIELDS, SCORED_MESSAGE, SCORED_REQUIRED
 
@@ -103,11 +103,48 @@ def encode_scored(rows: DataFrame) -> DataFrame:
 
     Fields follow the wire order; null columns are left out of the object.
     """
-    fields = []
-    for wire, column, _ in SCORED_FIELDS:
-        value = event_time_text(F.col(column)) if wire == "event_time" else F.col(column)
-        fields.append(value.alias(wire))
-    return rows.select("id", F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("value"))
+    return rows.select("id", _wire_value(event_time_text(F.col("event_time"))).alias("value"))
+
+
+def _wire_value(event_time: Column) -> Column:
+    fields = [(event_time if wire == "event_time" else F.col(column)).alias(wire) for wire, column, _ in SCORED_FIELDS]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+
+
+def to_messages(scored: DataFrame, topic: str) -> DataFrame:
+    """Newly scored payments as the message log of a scored topic.
+
+    The value has the wire fields, with the event time in UTC to the second; a
+    payment without an event time has none. Position and arrival are those of
+    the raw record. event_instant keeps the exact time beside the value.
+    """
+    stored_names = {"avg_amount_10m": "avg_transaction_amount_10m", "risky_count_10m": "failed_transaction_count_10m"}
+    event_time = F.when(F.col("event_time").isNotNull(), wall_clock_text(utc_wall_clock(F.col("event_time"))))
+    return scored.withColumnsRenamed(stored_names).select(
+        "msg_offset",
+        F.lit(topic).alias("topic"),
+        "topic_partition",
+        "arrival_ts",
+        _wire_value(event_time).alias("value"),
+        F.col("event_time").alias("event_instant"),
+    )
+
+
+def from_messages(log: DataFrame) -> DataFrame:
+    """Scored payments of a log that to_messages made, one row per message."""
+    rows = log.select("msg_offset", "topic_partition", "event_instant", F.from_json("value", SCORED_MESSAGE).alias("r"))
+    return rows.select(
+        "msg_offset",
+        "topic_partition",
+        F.col("r.Transaction_ID").alias("transaction_id"),
+        F.col("r.User_ID").alias("user_id"),
+        F.col("r.Transaction_Amount").alias("transaction_amount"),
+        F.col("event_instant").alias("event_time"),
+        F.col("r.Avg_Transaction_Amount_10m").alias("avg_amount_10m"),
+        F.col("r.Failed_Transaction_Count_10m").alias("risky_count_10m"),
+        F.col("r.fraud_score").alias("fraud_score"),
+        F.col("r.fraud_flag").alias("fraud_flag"),
+    )
 
 
 def sink_consistency(parsed: DataFrame) -> DataFrame:

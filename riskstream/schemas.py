@@ -85,22 +85,6 @@ ALERT_STORE_COLUMNS = (
     "created_at",
 )
 
-# Columns of a scored payment as the scoring jobs deliver it.
-SCORED_OUTPUT = T.StructType(
-    [
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("transaction_amount", T.DoubleType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("avg_amount_10m", T.DoubleType()),
-        T.StructField("risky_count_10m", T.IntegerType()),
-        T.StructField("fraud_score", T.DoubleType()),
-        T.StructField("fraud_flag", T.IntegerType()),
-    ]
-)
-
 PROCESSING_LOG = T.StructType(
     [
         T.StructField("log_id", T.LongType()),

@@ -21,12 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from riskstream.config import TWO_TOPIC, SINGLE_TOPIC, ScoringConfig
 from riskstream.operators import messages as M
 from riskstream.operators import model as ML
+from riskstream.operators import scored as S
 from riskstream.operators.features import rolling_features
-from riskstream.schemas import SCORED_OUTPUT
 from riskstream.sources.tables import append_partitioned
-from riskstream.streaming.sources import RAW_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream, write_json
-
-SCORED_COLUMNS = [f.name for f in SCORED_OUTPUT.fields]
+from riskstream.streaming.sources import RAW_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream, write_messages
 
 
 def score_batch(batch: DataFrame, model: PipelineModel, config: ScoringConfig) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +57,13 @@ def score_decoded(decoded: DataFrame, model: PipelineModel, config: ScoringConfi
         "risky_count_10m",
         "fraud_score",
         "fraud_flag",
+        "arrival_ts",
+        F.col("Transaction_Type").alias("transaction_type"),
+        F.col("Account_Balance").alias("account_balance"),
+        F.col("Device_Type").alias("device_type"),
+        F.col("Location").alias("location"),
+        F.col("Merchant_Category").alias("merchant_category"),
+        F.col("Risk_Score").alias("risk_score"),
     )
     return out, bad
 
@@ -100,12 +105,12 @@ def start_scoring(
             if quarantine_path:
                 append_partitioned(bad, quarantine_path, batch_id)
             if config.two_topic:
-                write_json(scored, payments, batch_id)
+                write_messages(S.to_messages(scored, S.PAYMENTS_TOPIC), payments, batch_id)
                 flagged = ML.flagged_only(scored)
                 if not flagged.isEmpty():
-                    write_json(flagged, alerts, batch_id)
+                    write_messages(S.to_messages(flagged, S.ALERTS_TOPIC), alerts, batch_id)
             else:
-                write_json(scored, alerts, batch_id)
+                write_messages(S.to_messages(scored, S.ALERTS_TOPIC), alerts, batch_id)
         finally:
             scored.unpersist()
             decoded.unpersist()

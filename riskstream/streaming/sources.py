@@ -35,9 +35,6 @@ SCORED_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Microsecond timestamps in JSON text (the JSON default keeps milliseconds).
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
-
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -95,25 +92,18 @@ def with_lateness(stream: DataFrame, event_time: str = "event_time", delay: str
     return stream.withWatermark(event_time, delay)
 
 
-def write_json(df: DataFrame, sink: Endpoint, batch_id: int) -> None:
-    """Write rows as one JSON text per row to a topic or to <folder>/batch_id=<n>.
+def write_messages(log: DataFrame, sink: Endpoint, batch_id: int) -> None:
+    """Send the values of a message log to a topic, or the log to <folder>/batch_id=<n>.
 
-    Folder writes overwrite the batch's own folder, so a replayed batch
-    replaces its output instead of adding a second copy. Kafka writes are
-    at-least-once; consumers deduplicate.
+    Consumers read such a folder as Endpoint("files", "<folder>/*"). Folder
+    writes overwrite the batch's own folder, so a replayed batch replaces its
+    output instead of adding a second copy. Kafka writes are at-least-once;
+    consumers deduplicate.
     """
-    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("value")
     if sink.kind == "kafka":
-        df.select(value).write.format("kafka").options(**sink.options).option("topic", sink.name).save()
+        log.select("value").write.format("kafka").options(**sink.options).option("topic", sink.name).save()
         return
-    df.select(value).write.mode("overwrite").text(f"{sink.name}/batch_id={int(batch_id)}")
-
-
-def read_json_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by write_json to a folder, typed with `schema`."""
-    text = spark.read.text(path)
-    parsed = F.from_json(F.col("value"), schema, JSON_OPTIONS).alias("r")
-    return text.select(parsed).select("r.*")
+    log.write.mode("overwrite").parquet(f"{sink.name}/batch_id={int(batch_id)}")
 
 
 def adapt_batch_session(batch: DataFrame) -> None:

@@ -216,8 +216,27 @@ def test_strict_text_rejects_numbers_in_text_fields(spark):
     # Made-up payment with a number where text belongs, for the test.
     value = json.dumps({"Transaction_ID": 123, "User_ID": "Ué", "Transaction_Amount": 5.0, "Location": None})
     df = spark.createDataFrame([(1, 0, T0, value), (2, 0, T0, "PING")], MSG_SCHEMA)
-    lax = {r.msg_offset: r for r in M.decode_records(df).collect()}
-    strict = {r.msg_offset: r for r in M.decode_records(df, strict_text=True).collect()}
+    lax = {r.msg_offset: r for r in M.decode_records(df, strict_text=False).collect()}
+    strict = {r.msg_offset: r for r in M.decode_records(df).collect()}
     assert lax[1].Transaction_ID == "123" and strict[1].Transaction_ID is None
     assert strict[1].User_ID == "Ué" and strict[1].Transaction_Amount == 5.0 and strict[1].Location is None
     assert strict[1].is_json and not strict[2].is_json and strict[2].User_ID is None
+
+
+def test_fields_of_the_wrong_json_type_are_absent(spark):
+    # Made-up malformed messages for the test.
+    values = [
+        '{"User_ID": "a", "Transaction_Amount": "NaN", "Risk_Score": "Infinity", "Account_Balance": 2}',
+        '{"User_ID": {"id": 1}, "Location": true, "Transaction_Amount": NaN}',
+        "{'User_ID': 'a'}",
+    ]
+    df = spark.createDataFrame([(i, 0, T0, v) for i, v in enumerate(values)], MSG_SCHEMA)
+    got = {r.msg_offset: r for r in M.decode_records(df).collect()}
+    assert got[0].User_ID == "a" and got[0].Account_Balance == 2.0
+    assert got[0].Transaction_Amount is None and got[0].Risk_Score is None
+    assert got[1].User_ID is None and got[1].Location is None and got[1].Transaction_Amount is None
+    assert got[2].User_ID is None and not got[2].is_json
+    # The same rules hold for scored messages: a text amount leaves the field missing.
+    scored = '{"Transaction_ID": "T", "User_ID": "U", "Transaction_Amount": "NaN", "event_time": "x", "fraud_flag": 1, "fraud_score": 1}'
+    rows = spark.createDataFrame([(1, "fraud_alerts", 0, T0, scored)], SCORED_SCHEMA)
+    assert S.parse_scored(rows).first().reject_reason == "missing_field"

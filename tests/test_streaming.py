@@ -11,12 +11,12 @@ import pytest
 from riskstream.config import NUMERIC_FEATURES, SINGLE_TOPIC, TWO_TOPIC
 from riskstream.operators import model as ML
 from riskstream.operators import reports as R
-from riskstream.schemas import SCORED_OUTPUT
+from riskstream.operators import scored as S
 from riskstream.streaming import live as L
 from riskstream.streaming import state as ST
 from riskstream.streaming.ingest import StoreTable, ingest_batch, start_ingest
 from riskstream.streaming.scoring import start_scoring
-from riskstream.streaming.sources import RAW_LOG_SCHEMA, SCORED_LOG_SCHEMA, Endpoint, read_json_sink, read_stream
+from riskstream.streaming.sources import RAW_LOG_SCHEMA, SCORED_LOG_SCHEMA, Endpoint, read_stream
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 CATS = {
@@ -111,16 +111,36 @@ def test_scoring_two_topic_restart(spark, tmp_path, model_path):
     _write_chunk(spark, src, "c0001", _raw_rows(32, 20), RAW_LOG_SCHEMA)
     run()  # restart on the same checkpoint picks up only the new file
     run()  # and a run with nothing new changes nothing
-    out = read_json_sink(spark, payments, SCORED_OUTPUT).collect()
+    out = S.from_messages(spark.read.parquet(payments)).collect()
     keys = [(r.topic_partition, r.msg_offset) for r in out]
     assert len(keys) == len(set(keys)) == 50
     assert all((r.fraud_flag == 1) == (r.fraud_score > 0.6) and 0 <= r.fraud_score <= 1 for r in out)
     flagged = {(r.topic_partition, r.msg_offset) for r in out if r.fraud_flag == 1}
-    alert_rows = read_json_sink(spark, alerts, SCORED_OUTPUT).collect() if os.path.exists(alerts) else []
+    alert_rows = S.from_messages(spark.read.parquet(alerts)).collect() if os.path.exists(alerts) else []
     assert {(r.topic_partition, r.msg_offset) for r in alert_rows} == flagged
     bad = {(r.msg_offset, r.reason) for r in spark.read.parquet(quarantine).collect()}
     assert bad == {(30, "not_json"), (31, "missing_feature")}
 
+    # Both consumers read exactly what the scoring job wrote.
+    stored = {}
+    for topic, folder, table in ((S.PAYMENTS_TOPIC, payments, "payments"), (S.ALERTS_TOPIC, alerts, "alerts")):
+        store = StoreTable(table, str(tmp_path / f"stored_{table}"))
+        rejects = str(tmp_path / f"rejected_{table}")
+        if os.path.exists(folder):
+            start_ingest(
+                spark, Endpoint("files", f"{folder}/*"), topic, store, str(tmp_path / f"ck_{table}"),
+                created_at="2026-03-29 01:00:00", fallback="2026-03-29 00:00:00", reject_log=rejects, available_now=True,
+            ).awaitTermination()
+            assert spark.read.schema("reject_reason string").parquet(rejects).count() == 0
+            stored[table] = {r.transaction_id: r for r in store.current(spark).collect()}
+    assert set(stored["payments"]) == {r.transaction_id for r in out}
+    assert set(stored.get("alerts", {})) == {r.transaction_id for r in out if r.fraud_flag == 1}
+    for r in out:
+        row = stored["payments"][r.transaction_id]
+        assert row.event_time == _after_t0(60 * int(r.transaction_id[4:]))
+        assert (row.fraud_score, row.fraud_flag, row.avg_transaction_amount_10m) == (r.fraud_score, r.fraud_flag, r.avg_amount_10m)
+        assert row.location in CATS["Location"] and row.account_balance == 1000.0
+
 
 def test_scoring_single_topic_sends_everything_to_alerts(spark, tmp_path, model_path):
     src = str(tmp_path / "src")
@@ -136,7 +156,7 @@ def test_scoring_single_topic_sends_everything_to_alerts(spark, tmp_path, model_
         available_now=True,
     )
     q.awaitTermination()
-    out = read_json_sink(spark, alerts, SCORED_OUTPUT).collect()
+    out = S.from_messages(spark.read.parquet(alerts)).collect()
     assert len(out) == 25
     assert all((r.fraud_flag == 1) == (r.fraud_score > 0.8) for r in out)
 
