@@ -5,7 +5,12 @@ sets A and B of distinct word shingles. Every set is put in one global order
 (shingles that many documents share last); similar sets must then share a
 token among their first few. A document whose prefix tokens have long lists
 takes a longer prefix and must share correspondingly more tokens before a pair
-is verified on the full sets (adaptive multi-match prefixes).
+is verified on the full sets (adaptive multi-match prefixes). A document that
+has fewer prefix tokens in common with all others together is in no pair.
+
+Each set also has a parity sketch: every shingle flips one of SKETCH bits. Two
+sets differ in at least as many shingles as their sketches differ in bits, so
+pairs that are too far apart are never made, and no similar pair is lost.
 
 Equal sets count once. Groups of near copies are first tied together by one
 link per prefix list; after that only pairs of different groups are searched,
@@ -19,14 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.llm.components import connected_components
 from riskstream.llm.hashing import mix, shingle_sets
 from riskstream.sources.tables import Scratch
 
-LEVELS = 6  # largest number of shared prefix tokens that is ever required
+LEVELS = 16  # largest number of shared prefix tokens that is ever required
+SKETCH = 256  # bits of a parity sketch
 COMMON_SHARE = 0.001  # a shingle in this share of the documents counts as common
 COMMON_MOST = 1 << 20  # common shingles that are ordered by count; others by hash
 
@@ -40,6 +46,22 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _sketches(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The parity sketch of each set, as a struct of 64-bit words."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    flips = np.bincount(owner * SKETCH + (values % np.uint64(SKETCH)).astype(np.int64), minlength=len(sizes) * SKETCH)
+    words = np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(len(sizes), SKETCH // 64)
+    return pa.StructArray.from_arrays([pa.array(w) for w in words.T.copy()], names=[f"w{i}" for i in range(SKETCH // 64)])
+
+
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether the rows x and y (n, sketch) can be similar: for sets that
+    differ in d shingles, similarity is (n + m - d) / (n + m + d)."""
+    bits = sum(F.bit_count(F.col(f"{x}.sketch.w{i}").bitwiseXOR(F.col(f"{y}.sketch.w{i}"))) for i in range(SKETCH // 64))
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    return (100 + percent) * F.greatest(bits.cast("long"), F.abs(n - m)) <= (100 - percent) * (n + m)
+
+
 def _common_shingles(docs: DataFrame, width: int) -> DataFrame:
     """(token, n): shingles that at least COMMON_SHARE of all documents hold.
 
@@ -91,11 +113,13 @@ def _profiles(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarra
                     pa.array(sums[0].view(np.int64)),
                     pa.array(sums[1].view(np.int64)),
                     _lists(np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64), np.array(lengths, int)),
+                    _sketches(values, sizes),
                 ],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix"],
+                names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix", "sketch"],
             )
 
-    schema = "doc_id long, n_shingles long, sum_a long, sum_b long, prefix array<long>"
+    words = ", ".join(f"w{i}: long" for i in range(SKETCH // 64))
+    schema = f"doc_id long, n_shingles long, sum_a long, sum_b long, prefix array<long>, sketch struct<{words}>"
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
@@ -127,29 +151,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scrat
 
 
 def _postings(profiles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Prefix tokens that several different sets hold: (token, id, n, pos,
-    level, matches, leader). `level` says from which number of required matches
-    on the token belongs to the prefix; `matches` is the number that the
-    document asks for, from the candidates its one-match prefix would bring."""
+    """Prefix tokens that several different sets hold: (id, token, n, pos,
+    level, matches, misses, sketch). `matches` is the number of shared tokens
+    that the document asks for, from the candidates its one-match prefix would
+    bring; `level` says from which number of matches on the token belongs to
+    the prefix; `misses` counts the prefix tokens that no other set holds."""
     firsts = profiles.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"))
-    overlap = F.ceil(F.lit(percent) * F.col("n") / 100)
     tokens = scratch.write(
         profiles.join(firsts.select("doc_id"), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token")),
         "tokens",
     )
-    lists = (
-        tokens.groupBy("token")
-        .agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("leader"))
-        .where("size > 1")
-    )
-    level = F.greatest(F.lit(1), F.col("pos") - (F.col("n") - overlap) + 1)
-    cost = F.sum(F.when(F.col("level") == 1, F.col("size") - 1)).over(Window.partitionBy("id"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("size")).where("size > 1")
+    overlap = F.ceil(F.lit(percent) * F.col("n") / 100)
+    own = Window.partitionBy("id")
     return (
         tokens.join(lists, "token")
-        .withColumn("level", level.cast("int"))
-        .withColumn("matches", F.least(F.lit(LEVELS), overlap, 1 + F.floor(F.log2(1 + F.coalesce(cost, F.lit(0))))).cast("int"))
-        .drop("size")
+        .withColumn("level", F.greatest(F.lit(1), F.col("pos") - (F.col("n") - overlap) + 1).cast("int"))
+        .withColumn("cost", F.coalesce(F.sum(F.when(F.col("level") == 1, F.col("size") - 1)).over(own), F.lit(0)))
+        .withColumn("matches", F.least(F.lit(LEVELS), overlap, 1 + F.col("cost")).cast("int"))
+        .withColumn("found", F.sum(F.when(F.col("level") <= F.col("matches"), 1)).over(own))
+        .where("found >= matches")
+        .withColumn("misses", F.col("n") - overlap + F.col("matches") - F.col("found"))
+        .join(profiles.select(F.col("doc_id").alias("id"), "sketch"), "id")
+        .select("id", "token", "n", "pos", "level", "matches", "misses", "sketch")
     )
 
 
@@ -174,13 +199,13 @@ def similar_groups(
     postings = scratch.write(_postings(profiles, percent, scratch), "postings")
     scratch.drop("tokens")
 
-    def fits(n: str, m: str):
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    # One link per list: each member with the list's smallest document.
+    # One link per list: each member with the one that has the fewest tokens of
+    # its own, which is the likeliest to be near all others.
+    leaders = postings.groupBy("token").agg(F.min(F.struct("misses", "id", "n", "sketch")).alias("leader"))
     stars = (
-        postings.where((F.col("leader.id") != F.col("id")) & fits("n", "leader.n"))
-        .groupBy(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+        postings.alias("x").join(leaders, "token")
+        .where((F.col("leader.id") != F.col("x.id")) & _near("x", "leader", percent))
+        .groupBy(F.col("leader.id").alias("a"), F.col("x.id").alias("b"))
         .agg(F.count("*").alias("m"), F.first("matches").alias("matches"))
         .where("m >= least(matches, 2)")
     )
@@ -191,7 +216,7 @@ def similar_groups(
     # The rest: in each list, pairs of different groups. All of them involve a
     # member outside the list's largest group.
     grouped = scratch.write(
-        postings.drop("leader").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
+        postings.drop("misses").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
     )
     main = (
         grouped.groupBy("token", "component").agg(F.count("*").alias("size"))
@@ -207,7 +232,7 @@ def similar_groups(
             (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("x.main")) | (F.col("x.id") < F.col("y.id")))
             & (F.greatest("x.level", "y.level") <= matches)
-            & fits("x.n", "y.n")
+            & _near("x", "y", percent)
         )
         .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .agg(
