@@ -124,22 +124,26 @@ def _profiles(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarra
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles) with the whole set of each document."""
+    """(doc_id, leads, shingles) with the whole set of each document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, sizes = shingle_sets(_texts(batch), width)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(values, sizes)], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("leads"), _lists(values, sizes)], names=["doc_id", "leads", "shingles"]
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "leads", "text").mapInArrow(build, "doc_id long, leads boolean, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     pairs = scratch.write(pairs.select("a", "b"), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = scratch.write(_sets(docs.join(wanted, "doc_id", "left_semi"), width), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+    # Many pairs share their first document, so few sets are needed on that side.
+    ends = pairs.select(F.col("a").alias("doc_id"), F.lit(True).alias("leads")).union(pairs.select("b", F.lit(False)))
+    wanted = ends.groupBy("doc_id").agg(F.max("leads").alias("leads"))
+    sets = scratch.write(_sets(docs.join(wanted, "doc_id"), width), "sets")
+    left = sets.where("leads").select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     return (
@@ -152,7 +156,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scrat
 
 def _postings(profiles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Prefix tokens that several different sets hold: (id, token, n, pos,
-    level, matches, misses, sketch). `matches` is the number of shared tokens
+    level, matches, misses). `matches` is the number of shared tokens
     that the document asks for, from the candidates its one-match prefix would
     bring; `level` says from which number of matches on the token belongs to
     the prefix; `misses` counts the prefix tokens that no other set holds."""
@@ -173,8 +177,7 @@ def _postings(profiles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         .withColumn("found", F.sum(F.when(F.col("level") <= F.col("matches"), 1)).over(own))
         .where("found >= matches")
         .withColumn("misses", F.col("n") - overlap + F.col("matches") - F.col("found"))
-        .join(profiles.select(F.col("doc_id").alias("id"), "sketch"), "id")
-        .select("id", "token", "n", "pos", "level", "matches", "misses", "sketch")
+        .select("id", "token", "n", "pos", "level", "matches", "misses")
     )
 
 
@@ -201,13 +204,17 @@ def similar_groups(
 
     # One link per list: each member with the one that has the fewest tokens of
     # its own, which is the likeliest to be near all others.
-    leaders = postings.groupBy("token").agg(F.min(F.struct("misses", "id", "n", "sketch")).alias("leader"))
+    leaders = postings.groupBy("token").agg(F.min(F.struct("misses", "id")).alias("leader"))
+    sketches = profiles.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
     stars = (
-        postings.alias("x").join(leaders, "token")
-        .where((F.col("leader.id") != F.col("x.id")) & _near("x", "leader", percent))
-        .groupBy(F.col("leader.id").alias("a"), F.col("x.id").alias("b"))
+        postings.join(leaders, "token")
+        .where(F.col("leader.id") != F.col("id"))
+        .groupBy(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         .agg(F.count("*").alias("m"), F.first("matches").alias("matches"))
         .where("m >= least(matches, 2)")
+        .join(sketches.alias("x"), F.col("a") == F.col("x.id"))
+        .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+        .where(_near("x", "y", percent))
     )
     links = scratch.write(_verified(stars, docs, width, percent, scratch), "links")
     groups = connected_components(links, scratch)
@@ -216,7 +223,9 @@ def similar_groups(
     # The rest: in each list, pairs of different groups. All of them involve a
     # member outside the list's largest group.
     grouped = scratch.write(
-        postings.drop("misses").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
+        postings.drop("misses").join(groups, "id", "left").join(sketches.drop("n"), "id")
+        .withColumn("component", F.coalesce("component", "id")),
+        "grouped",
     )
     main = (
         grouped.groupBy("token", "component").agg(F.count("*").alias("size"))
