@@ -20,7 +20,7 @@ is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from riskstream.llm.hashing import mix, shingle_sets
 from riskstream.sources.tables import Scratch
 
 LEVELS = 16  # largest number of shared prefix tokens that is ever required
+SLICE = 1024  # documents whose shingles are worked on at once
 SKETCH = 256  # bits of a parity sketch
 COMMON_SHARE = 0.001  # a shingle in this share of the documents counts as common
 COMMON_MOST = 1 << 20  # common shingles that are ordered by count; others by hash
@@ -41,6 +42,13 @@ def _texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bounds the memory of a worker."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
@@ -72,7 +80,8 @@ def _common_shingles(docs: DataFrame, width: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, n = np.unique(shingle_sets(_texts(batch), width)[0], return_counts=True)
+            sets = [shingle_sets(_texts(part), width)[0] for part in _slices([batch])]
+            values, n = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
             keep = n >= max(4, COMMON_SHARE * batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[keep].view(np.int64)), pa.array(n[keep])], names=["token", "n"]
@@ -89,7 +98,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarra
     known, frequency = common
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             values, sizes = shingle_sets(_texts(batch), width)
             spread = mix(values ^ np.uint64(0x5851F42D4C957F2D))
             at = np.searchsorted(known, values)
@@ -127,7 +136,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, leads, shingles) with the whole set of each document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             values, sizes = shingle_sets(_texts(batch), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("leads"), _lists(values, sizes)], names=["doc_id", "leads", "shingles"]
