@@ -1,15 +1,19 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-Each pass gives a vector several random hashes (the axis it is nearest to after
-a random rotation) and sorts all vectors by the hashes in a row, so that similar
-ones lie close together. Vectors are compared within a window of that order, and
-the similar pairs of all passes are united. Within the groups found, every pair
-is then compared, so counts of links don't depend on the window.
+"""Near-duplicate embeddings by passes of random hashes.
+
+Each pass gives a vector one or more random hashes (the axis it is nearest to
+after a random rotation) and compares all vectors whose hashes are equal; the
+similar pairs of all passes are united. How often two vectors share a hash
+depends on their cosine alone, so the number of passes follows from the recall
+wanted, whatever the size and density of the table. More hashes a pass leave
+fewer pairs to compare but take more passes; the cheaper is chosen from measured
+group sizes. Within the groups found, every pair is then compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,68 +25,128 @@ from riskstream.llm.components import connected_components
 from riskstream.llm.vectors import matrix, unit, usable_vectors
 from riskstream.sources.tables import Scratch
 
-HASHES = 4  # hashes in a row that make one sort key
+AXES = 64  # directions of a rotation; with signs, a hash has twice as many values
+HASHES = 4  # most hashes in a row that make one key
+MISSED = 1e-4  # share of lone pairs at the least cosine that no pass may bring together
+ROW_COST = 10_000  # moving and hashing a vector costs about as much as comparing so many pairs
 BLOCK = 1024
+SLICE = 2048  # vectors with equal keys are compared in slices of about this size
 
 
-def _sort_keys(x: np.ndarray, number: int) -> np.ndarray:
+def _sort_keys(x: np.ndarray, number: int, hashes: int) -> np.ndarray:
     """Concatenated hashes of pass `number`: nearest signed axis after each of
     several random rotations."""
     rng, key, size = np.random.default_rng([11, number]), np.zeros(len(x), np.int64), x.shape[1]
-    for _ in range(HASHES):
-        turned = x @ rng.standard_normal((size, min(size, 64)))
+    for _ in range(hashes):
+        turned = x @ rng.standard_normal((size, AXES))
         axis = np.abs(turned).argmax(1)
-        key = key * 128 + 2 * axis + (turned[np.arange(len(x)), axis] > 0)
+        key = key * (2 * AXES) + 2 * axis + (turned[np.arange(len(x)), axis] > 0)
     return key
 
 
-def _forest(ids: np.ndarray, x: np.ndarray, window: int, least: float) -> list[tuple[int, int]]:
-    """Similar pairs within the window that join parts not joined yet."""
-    parent = np.arange(len(ids)).tolist()
+def _passes(least: float, hashes: int) -> int:
+    """Passes after which a pair with cosine `least` has shared all hashes of
+    some pass, but for a share of MISSED."""
+    rng = np.random.default_rng(5)
+    a, other = rng.standard_normal((2, 50_000, AXES))
+    b = least * a + math.sqrt(max(0.0, 1 - least * least)) * other
+    i, j, rows = np.abs(a).argmax(1), np.abs(b).argmax(1), np.arange(len(a))
+    agree = np.mean((i == j) & (a[rows, i] * b[rows, j] > 0))
+    return math.ceil(math.log(MISSED) / math.log1p(-min(max(agree, 1e-4) ** hashes, 1 - MISSED)))
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
 
-    links = []
-    for start in range(0, len(ids), 256):
-        near = x[start : start + 256] @ x[start : start + 256 + window].T >= least
-        rows, columns = np.nonzero(np.triu(near, 1) & ~np.triu(near, window + 1))
-        for i, j in zip((rows + start).tolist(), (columns + start).tolist(), strict=True):
-            a, b = root(i), root(j)
-            if a != b:
-                parent[b] = a
-                links.append((int(ids[i]), int(ids[j])))
-    return links
+def _cheapest(vectors: DataFrame, least: float) -> tuple[int, int]:
+    """(hashes, passes) with the least work, from the group sizes of one pass."""
 
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(_sort_keys(matrix(batch.column(0)), 0, HASHES))], names=["key"])
+
+    counts = vectors.select("embedding").mapInArrow(keys, "key long").groupBy("key").agg(F.count("*").alias("n"))
+    cuts = F.explode(F.array(*(F.struct(F.lit(h).alias("hashes"), F.floor(F.col("key") / (2 * AXES) ** (HASHES - h)).alias("start")) for h in range(1, HASHES + 1))))
+    sizes = counts.select("n", cuts.alias("cut")).groupBy("cut").agg(F.sum("n").cast("double").alias("n"))
+    work = F.sum(F.col("n") * F.ceil(F.col("n") / SLICE) * ROW_COST + F.col("n") * F.col("n") / 2)
+    found = sizes.groupBy("cut.hashes").agg(work.alias("work")).collect()
+    plans = [(r["work"] * _passes(least, r["hashes"]), r["hashes"]) for r in found]
+    hashes = min(plans)[1] if plans else 1
+    return hashes, _passes(least, hashes)
+
+
+def _forest(ids: np.ndarray, x: np.ndarray, least: float) -> np.ndarray:
+    """Similar pairs that join all vectors which chains of similar pairs join."""
+    near = x @ x.T >= least
+    np.fill_diagonal(near, False)
+    new, links = near.any(1), [np.zeros((0, 2), np.int64)]
+    for first in np.flatnonzero(new):
+        reached = [first] if new[first] else []
+        new[first] = False
+        while reached:
+            i = reached.pop()
+            found = np.flatnonzero(near[i] & new)
+            new[found] = False
+            reached.extend(found)
+            links.append(np.stack([np.full(len(found), ids[i]), ids[found]], 1))
+    return np.concatenate(links)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, unit vectors) of each run of rows that are equal in `names`."""
+    last, parts = None, []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in names], 1)
+        ids, x = batch.column("id").to_numpy(), unit(matrix(batch.column("embedding")))
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(keys)]):
+            if parts and (keys[start] != last).any():
+                yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+                parts = []
+            last = keys[start]
+            parts.append((ids[start:end], x[start:end]))
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _pass_links(vectors: DataFrame, least: float) -> DataFrame:
+    """(a, b): similar pairs that join the groups of (id, embedding)."""
+    hashes, passes = _cheapest(vectors, least)
+    kind = vectors.schema["embedding"].dataType.simpleString()
 
-def _pass_links(vectors: DataFrame, passes: int, window: int, least: float) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch.column("embedding"))
             for number in range(passes if len(x) else 0):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), number, np.int32)), pa.array(_sort_keys(x, number)), *batch.columns],
-                    names=["pass", "key", "id", "embedding"],
+                    [pa.array(np.full(len(x), number, np.int32)), pa.array(_sort_keys(x, number, hashes)), *batch.columns],
+                    names=["pass", "key", *batch.schema.names],
                 )
 
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in keys(batches):
+            yield batch.select(["pass", "key"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_ids, last, last_pass = np.zeros(0, np.int64), None, -1
-        for batch in batches:
-            numbers, ids, x = batch.column("pass").to_numpy(), batch.column("id").to_numpy(), unit(matrix(batch.column("embedding")))
-            for number in np.unique(numbers):
-                own_ids, own = ids[numbers == number], x[numbers == number]
-                if number == last_pass:
-                    own_ids, own = np.concatenate([last_ids, own_ids]), np.concatenate([last, own])
-                links = np.array(_forest(own_ids, own, window, least), np.int64).reshape(-1, 2)
-                last_ids, last, last_pass = own_ids[-window:], own[-window:], number
+        for ids, x in _runs(batches, group):
+            links = _forest(ids, x, least) if len(ids) > 1 else ()
+            if len(links):
                 yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
+    group = ["pass", "key", "low", "high"]
+    large = (
+        vectors.select("embedding").mapInArrow(sizes, "pass int, key long").groupBy("pass", "key").count()
+        .where(F.col("count") > SLICE).select("pass", "key", F.ceil(F.col("count") / SLICE).alias("slices"))
+    )
+    slices = F.coalesce("slices", F.lit(1).cast("long"))
     return (
-        vectors.select("id", "embedding").mapInArrow(keys, "pass int, key long, id long, embedding array<double>")
-        .repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id")
+        vectors.select("id", "embedding").mapInArrow(keys, f"pass int, key long, id long, embedding {kind}")
+        # At most one key in SLICE rows is large. Every two slices of it meet.
+        .join(F.broadcast(large), ["pass", "key"], "left")
+        .withColumn("own", F.pmod(F.xxhash64("id"), slices))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+        .select("pass", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "embedding")
+        .repartition(*group).sortWithinPartitions(*group)
         .mapInArrow(compare, "a long, b long")
     )
 
@@ -118,13 +182,12 @@ def _link_counts(members: DataFrame, least: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(
-    spark: SparkSession, vectors: DataFrame, least: float = 0.9, passes: int = 16, window: int = 48
-) -> DataFrame:
+def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of (vec_id long,
     embedding array of numbers).
 
-    Vectors with a cosine of at least `least` are linked. The component is the
+    Vectors with a cosine of at least `least` (above 0) are linked; of pairs
+    that nothing else joins, at most one in 10,000 is missed. The component is the
     smallest vec_id reachable; its vector is the one to keep. Vectors that are
     null, zero, of another length than most, or hold null or non-finite
     components are linked with nothing. vec_id must be unique and not null;
@@ -138,7 +201,10 @@ def near_duplicate_vectors(
     different = scratch.write(
         rows.join(classes.drop("d1", "d2"), rows.vec_id == classes.id).select("id", "copies", "embedding"), "different"
     )
-    links = _pass_links(different, passes, window, least)
+    # The passes move each vector many times, so in no wider type than it came in.
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    narrow = F.col("embedding").cast(kind if kind == "array<float>" else "array<double>")
+    links = _pass_links(different.select("id", narrow.alias("embedding")), least)
     groups = connected_components(links, scratch)
     counts = _link_counts(different.join(groups, "id"), least)
     known = scratch.write(

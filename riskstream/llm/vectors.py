@@ -27,7 +27,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def matrix(column) -> np.ndarray:
     """An Arrow list column, or a pandas one, of equally long vectors."""
     if hasattr(column, "flatten"):
-        flat = column.flatten().to_numpy(zero_copy_only=False)
+        flat = column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
         return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
     return np.stack(column.to_numpy()).astype(float) if len(column) else np.zeros((0, 1))
 

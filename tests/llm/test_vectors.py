@@ -72,5 +72,16 @@ def test_near_duplicates_match_brute_force(spark):
         assert found[i] == (0, i, True)
 
 
+def test_near_duplicates_in_a_dense_topic(spark):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((6000, 64)) / 8
+    x = 0.89 * x[0] / np.linalg.norm(x[0]) + 0.45 * x  # cosines near 0.8
+    x[3000:3300] = x[:300] + 0.38 * rng.standard_normal((300, 64)) / 8
+    found = {r.vec_id: r.component_id for r in near_duplicate_vectors(spark, frame(spark, x)).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = np.argwhere(np.triu(u @ u.T >= 0.9, 1)).tolist()
+    assert len(pairs) > 300 and [(a, b) for a, b in pairs if found[a] != found[b]] == []
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicate_vectors(spark, frame(spark, made_up()[:4]).limit(0)).collect() == []
