@@ -46,11 +46,11 @@ class Node:
 
 @dataclass
 class Block:
-    """Text between two block-level tags, and the paths of the elements around."""
+    """Text between two block-level tags, and the paths of the elements around;
+    within an article or main element, of those inside it only."""
 
     text: str
     paths: tuple[str, ...]
-    article: bool
 
 
 @dataclass
@@ -95,7 +95,8 @@ def parse_page(html: str) -> Page:
         text = []
         if joined:
             around = [n for n in stack[1:] if n.tag not in _INLINE]
-            blocks.append(Block(joined, tuple(n.path for n in around), stack[-1].article))
+            inner = [n for n in around if n.article and n.tag not in ("article", "main")] if stack[-1].article else around
+            blocks.append(Block(joined, tuple(n.path for n in inner)))
             for node in around:
                 node.content = crc32(joined.encode("utf-8", "replace"), node.content)
                 node.length += len(joined)

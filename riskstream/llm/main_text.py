@@ -78,9 +78,9 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
     Blocks are in page order, joined by an empty line, with character
     references decoded and white space made single. Null and empty pages, and
     pages of furniture alone, give an empty text. Only nodes on `least_pages`
-    pages and a twentieth of the site's are judged by importance; blocks inside
-    an article or main element are kept whatever theirs. Pages without a usable
-    url form one site. Other columns are ignored.
+    pages and a twentieth of the site's are judged by importance; of an
+    article or main element only the branches inside it are. Pages without a
+    usable url form one site. Other columns are ignored.
     """
     pages = _with_host(pages)
     sites = pages.groupBy("host").agg(F.count("*").alias("site_pages"))
@@ -103,7 +103,7 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
             for html, low in zip(frame["html"], frame["furniture"], strict=True):
                 low = set(low) if low is not None else set()
                 blocks = parse_page(html or "").blocks
-                texts.append("\n\n".join(b.text for b in blocks if b.article or not low.intersection(b.paths)))
+                texts.append("\n\n".join(b.text for b in blocks if not low.intersection(b.paths)))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
     joined = pages.join(furniture, ["host", "slot"], "left").select("page_id", "url", "html", "furniture")

@@ -36,3 +36,12 @@ def test_site_furniture_is_removed(spark):
         assert found[i] == "\n\n".join(f"Paragraph {i} {k} of the story" for k in range(1 + i % 4))
     assert found[30] == "" and found[31] == "alone" and "Paragraph 1 0" in found[32] and len(found) == 33
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_furniture_inside_articles_is_removed(spark):
+    def page(i):
+        links = "".join(f"<li><a href=/{k}>Story number {k}</a>" for k in range(i, i + 3))
+        return f"<main><article><h1>Title {i}</h1><div class=box>Write to us</div><p>Text {i}</p><ul>{links}</ul></article></main>"
+
+    pages = spark.createDataFrame([(i, "http://a.example", page(i)) for i in range(20)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Title {i}\n\nText {i}" for i in range(20)}
