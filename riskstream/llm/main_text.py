@@ -26,29 +26,54 @@ SLOTS = 256  # parts that the pages of such a site are dealt into
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    return pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), "html")
+    return pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), "html", F.xxhash64("html").alias("digest"))
 
 
 def site_importance(pages: DataFrame) -> DataFrame:
     """(host, path, pages, importance from 0 to 1) for the nodes of each site's
     style tree. Importance is the mean entropy of presentation and content over
-    the pages, as a share of the largest possible, less the share of links."""
+    the pages, as a share of the largest possible, less the share of links.
+    Copies of a page within its site count once."""
+
+    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = set()
+        for frame in frames:
+            rows = []
+            for host, digest, html in zip(frame["host"], frame["digest"], frame["html"], strict=True):
+                if (host, digest) in done:
+                    continue
+                done.add((host, digest))
+                nodes = [n for n in parse_page(html or "").nodes if n.length]
+                rows.append((
+                    host, digest, [n.path for n in nodes], [crc32(",".join(n.children).encode()) for n in nodes],
+                    [n.content for n in nodes], [min(1.0, n.linked / n.length) for n in nodes],
+                ))
+            yield pd.DataFrame(rows, columns=["host", "digest", "paths", "styles", "contents", "linked"])
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = set()
         for frame in frames:
             seen: Counter = Counter()
             links: Counter = Counter()
-            for host, html in zip(frame["host"], frame["html"], strict=True):
-                for node in parse_page(html or "").nodes:
-                    if node.length:
-                        key = (host, node.path, crc32(",".join(node.children).encode()), node.content)
-                        seen[key] += 1
-                        links[key] += min(1.0, node.linked / node.length)
+            for host, digest, *nodes in frame.itertuples(index=False):
+                if (host, digest) in done:
+                    continue
+                done.add((host, digest))
+                for path, style, content, linked in zip(*(n.tolist() for n in nodes), strict=True):
+                    key = (host, path, style, content)
+                    seen[key] += 1
+                    links[key] += linked
             yield pd.DataFrame(
                 [(*key, n, links[key]) for key, n in seen.items()], columns=["host", "path", "style", "content", "n", "links"]
             )
 
-    nodes = pages.mapInPandas(merge, "host string, path string, style long, content long, n long, links double")
+    # Copies meet by their digest as lists of nodes, which are smaller than pages.
+    parsed = pages.select("host", "digest", "html").mapInPandas(
+        parse, "host string, digest long, paths array<string>, styles array<long>, contents array<long>, linked array<double>"
+    )
+    nodes = parsed.repartition("host", "digest").mapInPandas(
+        merge, "host string, path string, style long, content long, n long, links double"
+    )
     # Both counts come out of one pass over the pages.
     kinds = [[F.col("host"), F.col("path"), F.col("style")], [F.col("host"), F.col("path"), F.col("content")]]
     counts = nodes.groupingSets(kinds, "host", "path", "style", "content").agg(
@@ -78,15 +103,16 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
     Blocks are in page order, joined by an empty line, with character
     references decoded and white space made single. Null and empty pages, and
     pages of furniture alone, give an empty text. Only nodes on `least_pages`
-    pages and a twentieth of the site's are judged by importance; of an
+    different pages and a twentieth of the site's are judged by importance; of an
     article or main element only the branches inside it are. Pages without a
     usable url form one site. Other columns are ignored.
     """
     pages = _with_host(pages)
-    sites = pages.groupBy("host").agg(F.count("*").alias("site_pages"))
+    copies = pages.groupBy("host", "digest").agg(F.count("*").alias("copies"))
+    sites = copies.groupBy("host").agg(F.sum("copies").alias("site_pages"), F.count("*").alias("different"))
     furniture = (
         site_importance(pages).where((F.col("importance") < least) & (F.col("pages") >= least_pages))
-        .join(sites, "host").where(F.col("pages") >= F.col("site_pages") / 20)
+        .join(sites, "host").where(F.col("pages") >= F.col("different") / 20)
         .groupBy("host").agg(F.collect_set("path").alias("furniture"))
     )
     # At most CROWDED sites can be crowded, so their names fit in every task.

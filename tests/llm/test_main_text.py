@@ -45,3 +45,15 @@ def test_furniture_inside_articles_is_removed(spark):
 
     pages = spark.createDataFrame([(i, "http://a.example", page(i)) for i in range(20)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Title {i}\n\nText {i}" for i in range(20)}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    def page(i):
+        return f"<div class=top>Best site ever</div><div class=x><p>Story {i}</p></div>"
+
+    rows = [(i, "http://a.example", page(0)) for i in range(8)]
+    rows += [(i, "http://b.example", page(i if i < 20 else 0)) for i in range(8, 120)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert all("Story 0" in found[i] for i in range(8))
+    assert all(found[i] == f"Story {i if i < 20 else 0}" for i in range(8, 120))
