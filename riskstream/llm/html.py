@@ -132,6 +132,8 @@ def parse_page(html: str) -> Page:
                 if any(n.tag not in _INLINE for n in stack[at:]):
                     flush()
                 close(at)
+        elif tag == "svg" and attributes.endswith("/"):
+            pass  # empty, as only elements of other vocabularies can close themselves
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, position)
             position = end.end() if end else len(html)

@@ -14,6 +14,7 @@ ODD = {
     "<header>Site</header><article><header><h1>T</h1></header><p>x</p><div class='comments'><p>c</p></div></article>": "T\n\nx",
     "<div hidden><p>h</p></div><ul><li>one<li>two</ul></div></p>1 < 2": "one\n\ntwo\n\n1 < 2",
     "<form><p>mail</p></form><aside>s</aside><div class='ad-box'>buy</div><p>&#233;t&eacute;&nbsp;x</p><footer>f": "été x",
+    "<p>a <svg class='i' /> b<svg/> c <svg><text>no</text></svg>d": "a b c d",
     "<p>" + "a " * 100_000: ("a " * 100_000).strip(),
 }
 
