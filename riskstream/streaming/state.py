@@ -27,13 +27,16 @@ FEATURE_OUTPUT = T.StructType(
 )
 
 # Per user: the seconds, amounts (0.0 when null), amount-present flags and
-# risky flags of the rows of the last `frame` seconds seen so far.
+# risky flags of the rows of the last two frames seen so far, and the user's
+# clock: the newest second of a row that was not dated after its arrival, or
+# the arrival of one that was.
 FEATURE_STATE = T.StructType(
     [
         T.StructField("secs", T.ArrayType(T.LongType())),
         T.StructField("amts", T.ArrayType(T.DoubleType())),
         T.StructField("has_amt", T.ArrayType(T.IntegerType())),
         T.StructField("risky", T.ArrayType(T.IntegerType())),
+        T.StructField("clock", T.LongType()),
     ]
 )
 
@@ -65,9 +68,9 @@ def _update_features(frame: int, risk_threshold: float, evict: bool = False):
             if pdf.empty:
                 return
         if state.exists:
-            secs0, amts0, has0, risky0 = state.get
+            secs0, amts0, has0, risky0, clock = state.get
         else:
-            secs0, amts0, has0, risky0 = [], [], [], []
+            secs0, amts0, has0, risky0, clock = [], [], [], [], None
         amt = pdf["Transaction_Amount"].astype("float64")
         has = amt.notna().to_numpy().astype(np.int64)
         amts = amt.fillna(0.0).to_numpy()
@@ -95,10 +98,12 @@ def _update_features(frame: int, risk_threshold: float, evict: bool = False):
             cnt[untimed] = risky[untimed].sum()
 
         if len(s_all):
-            keep = s_all >= s_all.max() - frame
-            state.update((s_all[keep].tolist(), a_all[keep].tolist(), h_all[keep].tolist(), r_all[keep].tolist()))
+            clocks = [int(c) for c in (clock, pdf["clock_sec"].max()) if pd.notna(c)]
+            clock = max(clocks)
+            keep = s_all >= clock - 2 * frame
+            state.update((s_all[keep].tolist(), a_all[keep].tolist(), h_all[keep].tolist(), r_all[keep].tolist(), clock))
             if evict:
-                expires = max((int(s_all.max()) + frame) * 1000, state.getCurrentWatermarkMs() + 1)
+                expires = max((clock + frame) * 1000, state.getCurrentWatermarkMs() + 1)
                 state.setTimeoutTimestamp(expires)
         yield pd.DataFrame(
             {
@@ -123,9 +128,11 @@ def rolling_features_stateful(
 ) -> DataFrame:
     """Ten-minute features that see rows of earlier micro-batches.
 
-    Grouped by User_ID, each group keeps only the entries of the last
-    `frame` seconds (relative to the newest second it has seen) in state,
-    so state stays bounded however long a user is active. A row's frame is
+    Grouped by User_ID, each group keeps only the entries of the last two
+    frames in state, so state stays bounded however long a user is active.
+    They end at the newest event seen, where a row dated after its arrival
+    counts as of its arrival: a payment with a future date neither clears the
+    user's history nor makes later payments late. A row's frame is
     its state plus this batch's rows within [s - frame, s]. When rows arrive
     in event order this equals the history features; a row that arrives
     after newer rows evicted its frame sees only what remains. Rows without
@@ -133,17 +140,20 @@ def rolling_features_stateful(
 
     late="keep" scores every row and keeps a user's state for as long as the
     query runs. late="drop" declares an event-time watermark `delay` behind
-    the newest event: rows behind it (and rows without an event time) are
+    the newest event (dated as above): rows behind it (and rows without an event time) are
     dropped before scoring, and a user's state is removed once the watermark
-    has passed its newest second by a whole frame, so state stays bounded by
+    has passed its newest event by a whole frame, so state stays bounded by
     the users active in the last frame.
     """
+    clock = F.when(F.col("event_time").isNotNull(), F.least("event_time", "arrival_ts"))
     rows = decoded_stream.filter(F.col("is_json")).select(
         "msg_offset",
         "topic_partition",
         "User_ID",
         "event_time",
         F.unix_seconds("event_time").alias("sec"),
+        clock.alias("clock"),
+        F.unix_seconds(clock).alias("clock_sec"),
         "Transaction_Amount",
         "Risk_Score",
     )
@@ -151,7 +161,7 @@ def rolling_features_stateful(
         raise ValueError("late must be 'keep' or 'drop'")
     evict = late == "drop"
     if evict:
-        rows = rows.withWatermark("event_time", delay)
+        rows = rows.withWatermark("clock", delay)
     return rows.groupBy("User_ID").applyInPandasWithState(
         _update_features(frame, risk_threshold, evict),
         FEATURE_OUTPUT,

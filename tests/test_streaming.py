@@ -338,6 +338,28 @@ def test_stateful_features_late_rows(spark, tmp_path, late):
         assert 4 not in got  # behind the watermark set by B's rows
 
 
+@pytest.mark.parametrize("late", ["keep", "drop"])
+def test_future_dated_payment_keeps_history(spark, tmp_path, late):
+    from riskstream.operators import messages as M
+
+    def row(off, arrival, secs, amount):
+        # Made-up payment for the test.
+        return (off, 0, T0 + dt.timedelta(seconds=arrival), json.dumps(_payment(off, "A", secs, 0.9, amount)))
+
+    src = str(tmp_path / "src")
+    chunks = [[row(1, 0, 0, 10.0)], [row(2, 60, 40_000_000, 500.0)], [row(3, 120, 120, 20.0)], [row(4, 180, 180, 30.0)]]
+    for k, rows in enumerate(chunks):
+        _write_chunk(spark, src, f"c{k:04d}", rows, RAW_LOG_SCHEMA)
+    stream = read_stream(spark, Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1}), RAW_LOG_SCHEMA)
+    out = str(tmp_path / "out")
+    ST.start_to_folder(
+        ST.rolling_features_stateful(M.decode_records(stream, dedup=False), late=late),
+        out, str(tmp_path / "ckpt"), state_partitions=2, available_now=True,
+    ).awaitTermination()
+    got = {r.msg_offset: (r.avg_amount_10m, r.risky_count_10m) for r in spark.read.parquet(out).collect()}
+    assert got == {1: (10.0, 1), 2: (500.0, 1), 3: (15.0, 2), 4: (20.0, 3)}
+
+
 def test_state_partitions_leave_session_setting_alone(spark, tmp_path):
     from riskstream.operators import messages as M
 
