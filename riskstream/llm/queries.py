@@ -15,12 +15,14 @@ from riskstream.llm.near_vectors import near_duplicate_vectors
 from riskstream.llm.neighbours import nearest_neighbours
 from riskstream.llm.packing import pack_documents
 from riskstream.llm.quality import quality_scores
+from riskstream.llm.token_counts import token_counts
 from riskstream.llm.toxicity import toxicity_scores
 from riskstream.sources.tables import Scratch, read_table, shared_dir
 
 #: Shares of all tokens that the training mix should have by language.
 LANGUAGE_TARGETS = {"en": 0.50, "fr": 0.18, "de": 0.18, "es": 0.14}
 CUT = 0.7  # score from which a label is predicted
+CONTEXT = 1024  # tokens that a training context holds
 
 
 def token_file(name: str = "word_bpe_49k.json") -> str:
@@ -90,3 +92,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of at most 4096 tokens, packed from all documents."""
     return pack_documents(spark, read_table(spark, data_dir, "documents"), token_file())
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context."""
+    counts = token_counts(read_table(spark, data_dir, "documents"), token_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
