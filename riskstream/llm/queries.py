@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.llm.jaccard import similar_groups
+from riskstream.llm.lexical_search import search
 from riskstream.llm.lines import LineIndex
 from riskstream.llm.main_text import extract_main_text
 from riskstream.llm.mixing import mixing_rates
@@ -98,3 +99,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context."""
     counts = token_counts(read_table(spark, data_dir, "documents"), token_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return search(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
