@@ -197,7 +197,10 @@ def _search_block(spark: SparkSession, docs: DataFrame, items: list, scratch: Sc
     ordered = vectors.repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length"), "doc_id")
     ordered = scratch.write(ordered, "vectors")
     long = ordered.agg(F.percentile_approx("length", 1 - LONGEST, 1000)).first()[0] or 0.0
-    first = scratch.write(_search(ordered.where(F.col("length") >= long), queries, weights, np.zeros(len(items), np.int64), k), "longest")
+    # The longest vectors lie in few files, and without a score to beat they
+    # are the slowest to search, so they are dealt over all cores.
+    longest = ordered.where(F.col("length") >= long).repartition(spark.sparkContext.defaultParallelism)
+    first = scratch.write(_search(longest, queries, weights, np.zeros(len(items), np.int64), k), "longest")
     ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     least = np.zeros(len(items), np.int64)
     for query, score in first.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k).select("query", "score").collect():
