@@ -85,6 +85,14 @@ ALERT_STORE_COLUMNS = (
     "created_at",
 )
 
+_STORED_TYPES = {stored: kind for _, stored, kind in SCORED_FIELDS} | {
+    "id": T.LongType(),
+    "event_time": T.TimestampNTZType(),
+    "created_at": T.TimestampNTZType(),
+}
+STORED_PAYMENT = T.StructType([T.StructField(name, _STORED_TYPES[name]) for name in TXN_STORE_COLUMNS])
+STORED_ALERT = T.StructType([T.StructField(name, _STORED_TYPES[name]) for name in ALERT_STORE_COLUMNS])
+
 PROCESSING_LOG = T.StructType(
     [
         T.StructField("log_id", T.LongType()),

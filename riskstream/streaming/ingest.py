@@ -2,9 +2,8 @@
 
 Per micro-batch: parse and validate (rejected records go to a log with
 their reason), keep the first valid record per transaction id in arrival
-order, skip ids already in the table (rows written by this same batch id
-are excluded from that check, so a replayed batch rewrites identical
-rows), append the new rows under consumer=<id>/batch_id=<n>, and record every handled
+order, skip ids already in the table, append the new rows as one change (a
+replayed batch finds its rows there and adds nothing), and record every handled
 message with its outcome and handling time in the processing log. After
 the batch, optional refresh callbacks rebuild report snapshots.
 """
@@ -13,16 +12,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import ingest as I
 from riskstream.operators import scored as S
+from riskstream.sources.store import StoreTable
 from riskstream.sources.tables import append_partitioned
 from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream
 
@@ -30,55 +27,6 @@ from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batc
 DIRECT = "direct"  # consumer name of batches stored without a stream
 
 
-@dataclass(frozen=True)
-class StoreTable:
-    """A stored table: rows kept before (`existing`, may be None) plus the
-    rows that consumers append under `path`, each under its own id and batch_id."""
-
-    table: str  # 'payments' or 'alerts'
-    path: str
-    existing: DataFrame | None = None
-
-    def appended(self, spark: SparkSession) -> DataFrame | None:
-        """Rows appended so far, read with the table's schema when it is known
-        (so no file footers are read to infer it), or None before the first."""
-        reader = spark.read
-        if self.existing is not None:
-            reader = reader.schema(T.StructType(self.existing.schema.fields + [T.StructField("consumer", T.StringType()), T.StructField("batch_id", T.LongType())]))
-        try:
-            return reader.parquet(self.path)
-        except AnalysisException:  # nothing appended yet
-            return None
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Every stored row: the earlier rows and everything appended."""
-        parts = [self.existing] if self.existing is not None else []
-        added = self.appended(spark)
-        if added is not None:
-            parts.append(added.drop("consumer", "batch_id"))
-        if not parts:
-            raise ValueError("empty table")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def ids_before(self, spark: SparkSession, batch_id: int, consumer: str = DIRECT) -> DataFrame | None:
-        """transaction_id of rows stored before this batch."""
-        parts = []
-        if self.existing is not None:
-            parts.append(self.existing.select("transaction_id"))
-        added = self.appended(spark)
-        if added is not None:
-            parts.append(added.filter((F.col("batch_id") != batch_id) | (F.col("consumer") != consumer)).select("transaction_id"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -108,15 +56,16 @@ def ingest_batch(
         n = parsed.count()
         if n == 0:
             return 0
-        valid = S.accepted(parsed)
-        stored_ids = store.ids_before(spark, batch_id, consumer)
-        if stored_ids is None:
-            stored_ids = spark.createDataFrame([], "transaction_id string")
-        fresh = I.new_records(valid, stored_ids, created_at, size_bound=n).persist()
+        first = I.stamp_ingest(I.first_per_transaction(S.accepted(parsed)), created_at).persist()
+        known = first.join(store.stored_ids(spark, first), "transaction_id", "left")
+        # When a stored batch comes again, its new records are those it stored.
+        again = store.holds_batch(spark, consumer, batch_id)
+        new = F.col("stored_id") == F.col("id") if again else F.col("stored_id").isNull()
+        fresh = known.where(new).drop("stored_id").persist()
         rows = I.to_table_rows(fresh, store.table)
         stored = fresh.count()
         if stored:
-            append_partitioned(owned(rows), store.path, batch_id, ("consumer",))
+            store.append(spark, rows, batch_id, consumer)
         if reject_log:
             rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(*S.SCORED_KEY, "reject_reason")
             append_partitioned(owned(rejected), reject_log, batch_id, ("consumer",))
@@ -147,6 +96,7 @@ def ingest_batch(
         if on_stored is not None:
             on_stored(spark, batch_id, fresh if stored else None)
         fresh.unpersist()
+        first.unpersist()
         return stored
     finally:
         parsed.unpersist()

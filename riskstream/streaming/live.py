@@ -8,6 +8,7 @@ total, since rows leave it with time) and replaces a snapshot folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import reports as R
-from riskstream.streaming.ingest import StoreTable
+from riskstream.sources.store import StoreTable
 from riskstream.streaming.sources import Endpoint, shuffle_partitions
 from riskstream.schemas import PROCESSING_LOG
 
@@ -41,12 +42,17 @@ def latest(spark: SparkSession, path: str, before: int | None = None) -> DataFra
     return snaps.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
+def lookback_start(as_of: str, hours: int) -> dt.datetime:
+    """Where a report over the last hours starts; earlier dates needn't be read."""
+    return dt.datetime.fromisoformat(as_of) - dt.timedelta(hours=hours)
+
+
 def kpis_refresher(store: StoreTable, path: str, as_of: str, hours: int = 24) -> Refresher:
     """Replace the one-row KPI snapshot after each batch that stores rows."""
 
     def refresh(spark: SparkSession, batch_id: int, new: DataFrame | None) -> None:
         if new is not None:
-            publish(R.kpis(store.current(spark), as_of, hours), path, batch_id)
+            publish(R.kpis(store.current(spark, lookback_start(as_of, hours)), as_of, hours), path, batch_id)
 
     return refresh
 
@@ -56,7 +62,7 @@ def hourly_refresher(payments: StoreTable, path: str, as_of: str, hours: int = 1
 
     def refresh(spark: SparkSession, batch_id: int, new: DataFrame | None) -> None:
         if new is not None:
-            publish(R.hourly_series(payments.current(spark), as_of, hours), path, batch_id)
+            publish(R.hourly_series(payments.current(spark, lookback_start(as_of, hours)), as_of, hours), path, batch_id)
 
     return refresh
 
@@ -66,7 +72,7 @@ def high_risk_refresher(alerts: StoreTable, path: str, as_of: str, hours: int =
 
     def refresh(spark: SparkSession, batch_id: int, new: DataFrame | None) -> None:
         if new is not None:
-            publish(R.high_risk_users(alerts.current(spark), as_of, hours, k), path, batch_id)
+            publish(R.high_risk_users(alerts.current(spark, lookback_start(as_of, hours)), as_of, hours, k), path, batch_id)
 
     return refresh
 
