@@ -17,58 +17,71 @@ from pyspark.sql import SparkSession
 _GROUP = 1000  # states per folder, so that finding the highest lists few files
 
 
+def _files(spark: SparkSession, path: str):
+    """A path and its file system, as the cluster sees them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    path, files = _files(spark, path)
+    return files.exists(path)
+
+
+def add_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole content at once; False if it exists.
+
+    The file system has to refuse a rename onto an existing file, as HDFS and
+    local disks do.
+    """
+    target, files = _files(spark, path)
+    if files.exists(target):
+        return False
+    files.mkdirs(target.getParent())
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, target, no_options)
+    except Py4JJavaError:
+        if not files.exists(target):
+            raise
+        files.delete(draft, False)
+        return False
+    return True
+
+
 class Versions:
-    """States in a folder that all writers and readers share. The file system
-    has to refuse a rename onto an existing file, as HDFS and local disks do."""
+    """States in a folder that all writers and readers share."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.jvm, self.gateway = spark._jvm, spark.sparkContext._gateway
-        self.hadoop = self.jvm.org.apache.hadoop.fs
-        self.conf = spark._jsc.hadoopConfiguration()
-        self.folder = folder
-        self.files = self._path().getFileSystem(self.conf)
-
-    def _path(self, *parts: object):
-        return self.hadoop.Path("/".join([self.folder, *map(str, parts)]))
-
-    def _numbers(self, *parts: object) -> list[int]:
-        path = self._path(*parts)
-        names = [status.getPath().getName() for status in self.files.listStatus(path)] if self.files.exists(path) else []
+        self.spark, self.folder = spark, folder
+
+    def _numbers(self, folder: str) -> list[int]:
+        path, files = _files(self.spark, folder)
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
         return sorted((int(name) for name in names if name.isdigit()), reverse=True)
 
     def read(self) -> tuple[int, dict | None]:
         """Number and content of the current state; (0, None) before the first."""
-        for group in self._numbers():
-            for number in self._numbers(group):
-                stream = self.files.open(self._path(group, number))
+        for group in self._numbers(self.folder):
+            for number in self._numbers(f"{self.folder}/{group}"):
+                path, files = _files(self.spark, f"{self.folder}/{group}/{number}")
+                stream = files.open(path)
                 try:
-                    return number, json.loads(self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                    return number, json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
                 finally:
                     stream.close()
         return 0, None
 
-    def _add(self, number: int, state: dict) -> bool:
-        """Write state `number`, unless another writer has done so."""
-        draft, path = self._path(f"draft-{uuid.uuid4().hex}"), self._path(number // _GROUP, number)
-        self.files.mkdirs(path.getParent())
-        stream = self.files.create(draft, False)
-        stream.write(bytearray(json.dumps(state).encode()))
-        stream.close()
-        no_options = self.gateway.new_array(self.hadoop.Options.Rename, 0)
-        try:
-            self.hadoop.FileContext.getFileContext(path.toUri(), self.conf).rename(draft, path, no_options)
-        except Py4JJavaError:
-            if not self.files.exists(path):
-                raise
-            self.files.delete(draft, False)
-            return False
-        return True
-
     def update(self, change: Callable[[dict | None], dict]) -> dict:
         """Replace the current state by `change` of it. If another writer was
         first, `change` is applied again, to that writer's state."""
         while True:
             number, state = self.read()
             after = change(state)
-            if self._add(number + 1, after):
+            if add_file(self.spark, f"{self.folder}/{(number + 1) // _GROUP}/{number + 1}", json.dumps(after)):
                 return after

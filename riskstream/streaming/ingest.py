@@ -21,10 +21,7 @@ from riskstream.operators import ingest as I
 from riskstream.operators import scored as S
 from riskstream.sources.store import StoreTable
 from riskstream.sources.tables import append_partitioned
-from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream
-
-
-DIRECT = "direct"  # consumer name of batches stored without a stream
+from riskstream.streaming.sources import SCORED_LOG_SCHEMA, Endpoint, adapt_batch_session, messages, read_stream, stream_id
 
 
 def ingest_batch(
@@ -38,7 +35,7 @@ def ingest_batch(
     reject_log: str | None,
     processing_log: str | None,
     on_stored: Callable[[SparkSession, int, DataFrame | None], None] | None = None,
-    consumer: str = DIRECT,
+    consumer: str = "direct",
 ) -> int:
     """Store one micro-batch; returns the number of rows stored.
 
@@ -124,11 +121,9 @@ def start_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         adapt_batch_session(batch)
-        # The stream's id is kept in its checkpoint: a restart goes on under it,
-        # a new checkpoint gets another.
-        consumer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        received = messages(spark, source, batch, SCORED_LOG_SCHEMA)
         ingest_batch(
-            spark, batch, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored, consumer
+            spark, received, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored, stream_id(spark)
         )
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

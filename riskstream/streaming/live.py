@@ -9,6 +9,7 @@ total, since rows leave it with time) and replaces a snapshot folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,29 +18,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators import reports as R
 from riskstream.sources.store import StoreTable
-from riskstream.streaming.sources import Endpoint, shuffle_partitions
+from riskstream.sources.versions import Versions
+from riskstream.streaming.sources import Endpoint, batch_name, shuffle_partitions
 from riskstream.schemas import PROCESSING_LOG
 
 Refresher = Callable[[SparkSession, int, DataFrame | None], None]
 
 
 def publish(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a snapshot as <path>/batch_id=<n>; the newest batch is current.
+    """Make `df` the snapshot under `path`.
 
-    Each batch writes its own folder, so a reader never sees a half-replaced
-    snapshot and a replayed batch rewrites only its own folder.
+    A reader sees the one before until the new one is complete. Each also names
+    the snapshot before its batch, from which a replay of the batch starts.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/snapshots/{folder}")
+    batch = batch_name(spark, batch_id)
+
+    def replace(now: dict | None) -> dict:
+        before = None if now is None else now["before"] if now["batch"] == batch else now["folder"]
+        return {"folder": folder, "batch": batch, "before": before}
+
+    Versions(spark, f"{path}/versions").update(replace)
 
 
 def latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The newest published snapshot under `path`, or the newest from before a
-    batch, which a replay of that batch has to start from."""
-    snaps = spark.read.parquet(path)
-    if before is not None:
-        snaps = snaps.filter(F.col("batch_id") < before)
-    newest = snaps.select(F.max("batch_id")).scalar()
-    return snaps.filter(F.col("batch_id") == newest).drop("batch_id")
+    """The current snapshot under `path`, or that from before a batch."""
+    state = Versions(spark, f"{path}/versions").read()[1]
+    if state is None:
+        raise ValueError(f"no snapshot in {path}")
+    replayed = before is not None and state["batch"] == batch_name(spark, before)
+    return spark.read.parquet(f"{path}/snapshots/{state['before' if replayed else 'folder']}")
 
 
 def lookback_start(as_of: str, hours: int) -> dt.datetime:
@@ -131,9 +140,9 @@ def start_processing_stats(
 ) -> StreamingQuery:
     """Running count of stored messages and their mean handling time.
 
-    Entries written twice carry the same log_id and recorded_at and count once.
-    With a `delay`, such as "1 hour", entries that far behind the newest are
-    left out, which bounds the state; without one, all are counted.
+    An entry counts once however often its log_id comes, also when a replayed
+    consumer batch has written it anew. With a `delay`, such as "1 hour", ids
+    are remembered for that time only, which bounds the state.
     The running count and sum are one streaming aggregate whose state lives
     in the checkpoint, so a restart keeps the figures. Each micro-batch
     publishes the figures to `snapshot`.
@@ -142,7 +151,10 @@ def start_processing_stats(
     fmt = opts.pop("format", "parquet")
     log = spark.readStream.format(fmt).schema(PROCESSING_LOG).options(**opts).load(source.name)
     saved = log.filter(F.col("outcome") == "saved")
-    saved = (saved.withWatermark("recorded_at", delay) if delay else saved).dropDuplicates(["log_id", "recorded_at"])
+    if delay:
+        saved = saved.withWatermark("recorded_at", delay).dropDuplicatesWithinWatermark(["log_id"])
+    else:
+        saved = saved.dropDuplicates(["log_id"])
     running = saved.agg(
         F.count(F.lit(1)).alias("messages_processed"),
         F.coalesce(F.sum("elapsed_ms"), F.lit(0)).alias("elapsed_total"),

@@ -24,7 +24,16 @@ from riskstream.operators import model as ML
 from riskstream.operators import scored as S
 from riskstream.operators.features import rolling_features
 from riskstream.sources.tables import append_partitioned
-from riskstream.streaming.sources import RAW_LOG_SCHEMA, Endpoint, adapt_batch_session, read_stream, write_messages
+from riskstream.streaming.sources import (
+    RAW_LOG_SCHEMA,
+    Endpoint,
+    adapt_batch_session,
+    commit,
+    is_committed,
+    read_stream,
+    stream_id,
+    write_messages,
+)
 
 
 def score_batch(batch: DataFrame, model: PipelineModel, config: ScoringConfig) -> tuple[DataFrame, DataFrame]:
@@ -78,13 +87,17 @@ def start_scoring(
     quarantine_path: str | None = None,
     config: ScoringConfig = TWO_TOPIC,
     available_now: bool = False,
+    commits: str | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream.
 
     source: raw payment messages; model_path: the saved pipeline; alerts and
     payments: the two sinks (payments unused by the single-topic job);
     checkpoint: offsets and progress; quarantine_path: side table of
-    records that cannot be scored.
+    records that cannot be scored; commits: a folder where each batch is named
+    once both sinks, which have to be folders, hold it. Consumers that read by
+    it see a flagged payment in both or in neither. Without it, as with topics,
+    alerts are written first, so a stopped job loses none of them.
     """
     if config.two_topic and payments is None:
         raise ValueError("the two-topic job needs a payments sink")
@@ -93,6 +106,8 @@ def start_scoring(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         adapt_batch_session(batch)
+        if commits and is_committed(spark, commits, batch_id):
+            return
         # The decoded batch feeds the quarantine, both sides of the feature
         # join and the routing, so it is parsed once and kept for the batch.
         decoded = M.decode_records(batch).persist()
@@ -103,14 +118,16 @@ def start_scoring(
         scored = scored.persist()
         try:
             if quarantine_path:
-                append_partitioned(bad, quarantine_path, batch_id)
+                append_partitioned(bad.withColumn("stream", F.lit(stream_id(spark))), quarantine_path, batch_id, ("stream",))
             if config.two_topic:
-                write_messages(S.to_messages(scored, S.PAYMENTS_TOPIC), payments, batch_id)
                 flagged = ML.flagged_only(scored)
-                if not flagged.isEmpty():
+                if commits or not flagged.isEmpty():
                     write_messages(S.to_messages(flagged, S.ALERTS_TOPIC), alerts, batch_id)
+                write_messages(S.to_messages(scored, S.PAYMENTS_TOPIC), payments, batch_id)
             else:
                 write_messages(S.to_messages(scored, S.ALERTS_TOPIC), alerts, batch_id)
+            if commits:
+                commit(spark, commits, batch_id)
         finally:
             scored.unpersist()
             decoded.unpersist()
@@ -140,6 +157,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--payments", help="kafka:<topic> or a folder (two-topic job)")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--quarantine")
+    p.add_argument("--commits", help="a folder that names the batches which both sinks hold (folder sinks)")
     p.add_argument("--bootstrap-servers")
     p.add_argument("--single-topic", action="store_true")
     p.add_argument("--available-now", action="store_true")
@@ -161,6 +179,7 @@ def main(argv: list[str] | None = None) -> None:
         quarantine_path=a.quarantine,
         config=SINGLE_TOPIC if a.single_topic else TWO_TOPIC,
         available_now=a.available_now,
+        commits=a.commits,
     )
     q.awaitTermination()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators.ingest import record_id
 from riskstream.sources.tables import read_training_csv
+from riskstream.streaming import live
 from riskstream.streaming.ingest import StoreTable, start_ingest
 from riskstream.streaming.sources import Endpoint
 
@@ -46,3 +47,19 @@ def test_training_csv_is_read_by_name(spark, scratch_dir):
         f.write("Fraud_Label,extra,User_ID,Account_Balance,Card_Age\n1,x,u1,46454.01,old\n")
     row = read_training_csv(spark, path).first()
     assert (row.Fraud_Label, row.User_ID, row.Account_Balance, row.Card_Age, row.Transaction_ID) == (1, "u1", 46454.01, None, None)
+
+
+def test_snapshots_of_a_new_stream_replace_older_ones(spark, scratch_dir):
+    at = lambda n: spark.createDataFrame([(n,)], "n int")
+    for batch in range(3):
+        live.publish(at(batch), scratch_dir, batch)
+    live.publish(at(20), scratch_dir, 2)  # the batch comes again
+    assert live.latest(spark, scratch_dir).first().n == 20 and live.latest(spark, scratch_dir, before=2).first().n == 1
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "another")
+    try:
+        live.publish(at(30), scratch_dir, 0)
+        assert live.latest(spark, scratch_dir, before=0).first().n == 20
+        live.publish(at(40).limit(0), scratch_dir, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert live.latest(spark, scratch_dir).collect() == []

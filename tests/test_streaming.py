@@ -12,6 +12,7 @@ from riskstream.config import NUMERIC_FEATURES, SINGLE_TOPIC, TWO_TOPIC
 from riskstream.operators import model as ML
 from riskstream.operators import reports as R
 from riskstream.operators import scored as S
+from riskstream.sources.versions import Versions
 from riskstream.streaming import live as L
 from riskstream.streaming import state as ST
 from riskstream.streaming.ingest import StoreTable, ingest_batch, start_ingest
@@ -247,7 +248,7 @@ def test_live_kpis_stream_matches_batch(spark, tmp_path):
     live = tuple(L.latest(spark, snap).first())
     batch = tuple(R.kpis(store.current(spark), "2026-03-28 12:00:00").first())
     assert live == batch and live[0] == 13
-    assert spark.read.parquet(snap).select("batch_id").distinct().count() == 3
+    assert Versions(spark, f"{snap}/versions").read()[0] == 3  # one after each batch
 
 
 def test_alert_feed_push_and_shares(spark):
@@ -273,7 +274,8 @@ def test_processing_stats_restart_keeps_figures(spark, tmp_path):
     schema = "log_id long, topic string, msg_offset long, outcome string, elapsed_ms long, recorded_at timestamp"
     c0 = [(1, "all_transactions", 1, "saved", 100, t(1)), (1, "all_transactions", 1, "saved", 100, t(1)),
           (2, "fraud_alerts", 1, "saved", 250, t(2)), (3, "all_transactions", 2, "rejected", 999, t(3))]
-    c1 = [(4, "all_transactions", 3, "saved", 0, t(4)), (5, "all_transactions", 4, "duplicate", 7, t(5))]
+    c1 = [(2, "fraud_alerts", 1, "saved", 250, t(9)),  # written anew by a replayed batch
+          (4, "all_transactions", 3, "saved", 0, t(4)), (5, "all_transactions", 4, "duplicate", 7, t(5))]
     ep = Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1})
     _write_chunk(spark, src, "c0000", c0, schema)
     L.start_processing_stats(spark, ep, snap, ckpt, available_now=True).awaitTermination()
