@@ -108,6 +108,60 @@ def rolling_features(
     )
 
 
+def rolling_features_known(
+    rows: DataFrame,
+    known: str,
+    user: str,
+    event_second: Column,
+    amount: str,
+    risk: str,
+    risk_threshold: float = 0.75,
+    frame: int = FRAME_SECONDS,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """rolling_features as they were known when a row came: its frame holds only
+    rows whose `known` (such as the micro-batch) is not after its own.
+
+    So a frame is bounded in two orders at once. Within a user's time bucket,
+    the values of `known` are numbered, and the numbers up to a row's own are
+    put together from blocks of 1, 2, 4, ... numbers. Each row adds its values
+    to the blocks that hold its number and asks the blocks that make up its
+    past, each over its frame of seconds. That is a few rows per row (twice the
+    logarithm of a bucket's different `known`), never a row per pair.
+    """
+    keys = [user, "_sec", known]
+    base = rows.withColumn("_sec", event_second)
+    cells = base.groupBy(*keys).agg(
+        F.sum(amount).alias("s_amt"), F.count(amount).alias("n_amt"), F.count_if(F.col(risk) >= F.lit(risk_threshold)).alias("n_risky")
+    )
+    sec = F.col("_sec")
+    first, last = F.floor(sec / F.lit(bucket_seconds)), F.floor((sec + F.lit(frame)) / F.lit(bucket_seconds))
+    buckets = F.when(sec.isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(first, last))
+    cells = cells.select("*", F.explode(buckets).alias("_bucket"), first.alias("_home"))
+    cells = cells.withColumn("_n", F.dense_rank().over(Window.partitionBy(user, "_bucket").orderBy(known)) - 1)
+    cells = cells.withColumn("_most", F.max("_n").over(Window.partitionBy(user, "_bucket")) + 1)
+
+    # Number n lies in block n >> size; the numbers 0 to n are the blocks
+    # (n + 1 >> size) - 1 of every size whose bit is set in n + 1.
+    sizes = F.sequence(F.lit(0), F.length(F.bin(F.col("_most").cast("long"))) - 1)
+    shifted = lambda number, size: F.call_function("shiftright", number, size)
+    odd = lambda number, size: shifted(number, size).bitwiseAND(F.lit(1)) == 1
+    adds = F.transform(F.filter(sizes, lambda z: ~odd(F.col("_n"), z)), lambda z: F.struct(z.alias("size"), shifted(F.col("_n"), z).alias("block"), F.lit(False).alias("asks")))
+    past = F.col("_n") + 1
+    asks = F.transform(F.filter(sizes, lambda z: odd(past, z)), lambda z: F.struct(z.alias("size"), (shifted(past, z) - 1).alias("block"), F.lit(True).alias("asks")))
+    home = F.col("_bucket").eqNullSafe(F.col("_home"))
+    parts = cells.select("*", F.inline(F.when(home, F.concat(adds, asks)).otherwise(adds)))
+    window = Window.partitionBy(user, "_bucket", "size", "block").orderBy("_sec").rangeBetween(-frame, 0)
+    sums = [F.sum(F.when(~F.col("asks"), F.col(name))).over(window).alias(f"f_{name}") for name in ("s_amt", "n_amt", "n_risky")]
+    asked = parts.select(*keys, "asks", *sums).where("asks").groupBy(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)))
+    features = asked.agg(*(F.sum(f"f_{name}").alias(f"f_{name}") for name in ("s_amt", "n_amt", "n_risky")))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    average = F.when(F.col("f_n_amt") > 0, F.col("f_s_amt") / F.col("f_n_amt")).otherwise(F.lit(0.0))
+    return base.join(features, same, "left").select(
+        *rows.columns, average.alias("avg_amount_10m"), F.coalesce("f_n_risky", F.lit(0)).cast("int").alias("risky_count_10m")
+    )
+
+
 def fill_feature_nulls(df: DataFrame) -> DataFrame:
     """Null rolling mean -> 0.0 and null rolling count -> 0."""
     return df.fillna({"avg_amount_10m": 0.0, "risky_count_10m": 0})

@@ -8,6 +8,8 @@ are separate records.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,18 +131,16 @@ def transaction_id_collisions(decoded: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(decoded: DataFrame, delay_seconds: int = 600, bucket_seconds: int = 1) -> DataFrame:
+def late_rows(decoded: DataFrame, delay_seconds: int = 600, seen: dt.datetime | None = None) -> DataFrame:
     """Records whose event time is before the watermark in arrival order.
 
     Records are ordered by (arrival_ts, topic_partition, msg_offset); a
     record's watermark is the latest event time among all earlier records
-    minus `delay_seconds`. Records without an event time are ignored.
+    minus `delay_seconds`; `seen` is the latest event time from before the
+    first of them. Records without an event time are ignored.
 
-    The running maximum is computed in two levels so no task sees the whole
-    stream: each arrival bucket (`bucket_seconds` of arrivals) gets its own
-    maximum, a running maximum over the much smaller bucket table gives the
-    high-water mark before each bucket, and a window inside each bucket adds
-    the records that arrived earlier in the same bucket.
+    The running maximum is put together from three levels, so no task sees the
+    whole stream: hours of arrival, seconds of an hour and records of a second.
     """
     rows = decoded.filter(F.col("event_time").isNotNull()).select(
         "msg_offset",
@@ -148,24 +148,24 @@ def late_rows(decoded: DataFrame, delay_seconds: int = 600, bucket_seconds: int
         F.col("User_ID").alias("user_id"),
         "event_time",
         "arrival_ts",
-        F.floor(F.unix_micros("arrival_ts") / F.lit(bucket_seconds * 1_000_000)).alias("bucket"),
-    )
-    per_bucket = rows.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    before = per_bucket.select(
-        "bucket",
-        F.max("bucket_max")
-        .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("max_before_bucket"),
+        F.unix_seconds("arrival_ts").alias("second"),
+        F.floor(F.unix_seconds("arrival_ts") / 3600).alias("hour"),
     )
-    within = Window.partitionBy("bucket").orderBy("arrival_ts", "topic_partition", "msg_offset")
-    rows = rows.withColumn(
-        "max_in_bucket", F.max("event_time").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    seconds = rows.groupBy("hour", "second").agg(F.max("event_time").alias("latest"))
+    hours = seconds.groupBy("hour").agg(F.max("latest").alias("latest"))
+    # One row per hour of the log: the only window without a partition.
+    hours = hours.select("hour", F.max("latest").over(before(Window.orderBy("hour"))).alias("before_hour"))
+    seconds = seconds.select(
+        "hour", "second", F.max("latest").over(before(Window.partitionBy("hour").orderBy("second"))).alias("before_second")
     )
-    high = F.greatest(F.col("max_before_bucket"), F.col("max_in_bucket"))
-    watermark = high - F.make_dt_interval(secs=F.lit(delay_seconds))
+    within = Window.partitionBy("hour", "second").orderBy("arrival_ts", "topic_partition", "msg_offset")
+    rows = rows.withColumn("before_record", F.max("event_time").over(before(within)))
+    high = F.greatest(F.lit(seen).cast("timestamp"), "before_hour", "before_second", "before_record")
     return (
-        rows.join(before, "bucket")
-        .withColumn("watermark", watermark)
+        rows.join(seconds, ["hour", "second"])
+        .join(hours, "hour")
+        .withColumn("watermark", high - F.make_dt_interval(secs=F.lit(delay_seconds)))
         .filter(F.col("event_time") < F.col("watermark"))
         .select("msg_offset", "topic_partition", "user_id", "event_time", "watermark")
     )
