@@ -81,6 +81,8 @@ class ScoringConfig:
     flag_threshold: fraud_score strictly above which a payment is flagged.
     two_topic: send all rows to the payments sink and flagged rows to the
         alert sink; otherwise every row goes to the alert sink only.
+    late_rows: 'keep' scores every payment; 'drop' sets those aside whose event
+        time is more than late_seconds behind the latest one that came before.
     """
 
     risk_threshold: float = 0.75
@@ -88,6 +90,8 @@ class ScoringConfig:
     two_topic: bool = True
     frame_seconds: int = FRAME_SECONDS
     trigger_seconds: int = BATCH_SECONDS
+    late_rows: str = "keep"
+    late_seconds: int = 600
 
 
 # The live job: two sinks, risky at 0.75, flagged above 0.6.

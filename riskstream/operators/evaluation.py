@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskstream.sources.tables import materialize
+
 
 def with_prediction(df: DataFrame, score: str = "fraud_score", cut: float = 0.5) -> DataFrame:
     """prediction = 1 when the score is above the classifier's own 0.5 cut."""
@@ -65,6 +67,8 @@ def roc_auc_exact(df: DataFrame, label: str = "Fraud_Label", score: str = "fraud
     per_score = rows.groupBy("s").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg")
     )
+    # Read three times below, so what led to the scores isn't done again.
+    per_score = materialize(df.sparkSession, per_score, "score-counts")
     qs = [i / buckets for i in range(1, buckets)]
     edges = sorted(set(per_score.approxQuantile("s", qs, 1.0 / (4 * buckets)))) if buckets > 1 else []
     inner = [e for e in edges if e not in (float("-inf"), float("inf"))]
@@ -114,3 +118,32 @@ def roc_auc_binned(
         )
         auc = float(evaluator.evaluate(rows))
     return spark.createDataFrame([(auc,)], "auc double")
+
+
+def threshold_tradeoff(df: DataFrame, label: str = "Fraud_Label", score: str = "fraud_score", step: int = 5) -> DataFrame:
+    """What each alert threshold would catch: one row per threshold_pct (5, 10,
+    to 95) with test_rows, frauds, alerts, caught, precision and recall.
+
+    A row raises an alert when its score is strictly above the threshold. Each
+    row is counted once, by the number of thresholds it is above; running sums
+    over those counts give every threshold. A null score raises no alert.
+    Precision is null without alerts, recall without frauds.
+    """
+    cuts = list(range(step, 100, step))
+    above = F.size(F.filter(F.array(*(F.lit(pct / 100) for pct in cuts)), lambda cut: cut < F.col(score)))
+    counts = df.groupBy(F.when(F.col(score).isNull(), 0).otherwise(above).alias("above")).agg(
+        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("fraud")
+    )
+    levels = df.sparkSession.createDataFrame([(i, pct) for i, pct in enumerate([0, *cuts])], "above int, threshold_pct int")
+    table = levels.join(counts, "above", "left").fillna(0, ["n", "fraud"])
+    higher, whole = Window.orderBy(F.desc("above")), Window.partitionBy()  # a row per threshold
+    sums = table.select(
+        "threshold_pct",
+        F.sum("n").over(whole).alias("test_rows"),
+        F.sum("fraud").over(whole).alias("frauds"),
+        F.sum("n").over(higher).alias("alerts"),
+        F.sum("fraud").over(higher).alias("caught"),
+    )
+    return sums.where("threshold_pct > 0").withColumns(
+        {"precision": F.try_divide("caught", "alerts"), "recall": F.try_divide("caught", "frauds")}
+    )

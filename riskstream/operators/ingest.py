@@ -83,3 +83,20 @@ def new_records(valid: DataFrame, stored_ids: DataFrame, created_at: str, size_b
 def new_rows(valid: DataFrame, stored_ids: DataFrame, table: str, created_at: str) -> DataFrame:
     """Rows to append for one batch of valid parsed records."""
     return to_table_rows(new_records(valid, stored_ids, created_at), table)
+
+
+# Repaired alerts are numbered from here on by their payment's id, above the
+# ids of every stored and ingested row.
+REPAIRED_IDS = 1 << 62
+
+
+def missing_alerts(payments: DataFrame, alerts: DataFrame, created_at: str) -> DataFrame:
+    """Alert rows for flagged stored payments whose transaction id has none.
+
+    A missing type or location becomes 'UNKNOWN', as the alerts consumer stores
+    it; ids follow from the payments', so a rerun gives the same.
+    """
+    lost = payments.filter(F.col("fraud_flag") == 1).join(alerts.select("transaction_id"), "transaction_id", "left_anti")
+    unknown = {name: F.coalesce(name, F.lit("UNKNOWN")) for name in ("transaction_type", "location")}
+    stamped = {"id": F.col("id") + F.lit(REPAIRED_IDS), "created_at": F.lit(created_at).cast("timestamp_ntz")}
+    return to_table_rows(lost.withColumns(unknown | stamped), "alerts")

@@ -8,8 +8,6 @@ are separate records.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,13 +129,13 @@ def transaction_id_collisions(decoded: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(decoded: DataFrame, delay_seconds: int = 600, seen: dt.datetime | None = None) -> DataFrame:
+def late_rows(decoded: DataFrame, delay_seconds: int = 600, seen: int | None = None) -> DataFrame:
     """Records whose event time is before the watermark in arrival order.
 
     Records are ordered by (arrival_ts, topic_partition, msg_offset); a
     record's watermark is the latest event time among all earlier records
     minus `delay_seconds`; `seen` is the latest event time from before the
-    first of them. Records without an event time are ignored.
+    first of them, in microseconds since 1970. Records without an event time are ignored.
 
     The running maximum is put together from three levels, so no task sees the
     whole stream: hours of arrival, seconds of an hour and records of a second.
@@ -161,7 +159,7 @@ def late_rows(decoded: DataFrame, delay_seconds: int = 600, seen: dt.datetime |
     )
     within = Window.partitionBy("hour", "second").orderBy("arrival_ts", "topic_partition", "msg_offset")
     rows = rows.withColumn("before_record", F.max("event_time").over(before(within)))
-    high = F.greatest(F.lit(seen).cast("timestamp"), "before_hour", "before_second", "before_record")
+    high = F.greatest(F.timestamp_micros(F.lit(seen).cast("long")), "before_hour", "before_second", "before_record")
     return (
         rows.join(seconds, ["hour", "second"])
         .join(hours, "hour")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskstream.config import REPORT_AS_OF
 from riskstream.operators import reports as R
-from riskstream.sources.tables import read_table
+from riskstream.operators.ingest import missing_alerts
+from riskstream.sources.store import StoreTable
+from riskstream.sources.tables import read_table, shared_dir
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, hours: int = 24) -> DataFrame:
@@ -92,3 +97,14 @@ def alert_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alert_store_audit(
         read_table(spark, data_dir, "alert_store"), read_table(spark, data_dir, "txn_store")
     )
+
+
+def repair_alert_store(spark: SparkSession, data_dir: str, store: StoreTable | None = None) -> DataFrame:
+    """Append an alert for every flagged stored payment that has none, and
+    return the repaired table; `store` is where the alerts are kept."""
+    if store is None:
+        store = StoreTable("alerts", shared_dir(spark, "repaired-alerts"), read_table(spark, data_dir, "alert_store"))
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    lost = missing_alerts(read_table(spark, data_dir, "txn_store"), store.current(spark), now)
+    store.append(spark, lost, 0, f"repair-{uuid.uuid4().hex}")
+    return store.current(spark)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.config import CATEGORICAL_COLUMNS, LABEL_COLUMN, NUMERIC_FEATURES
+from riskstream.functions.timeparse import parse_training_time
 from riskstream.operators import evaluation as E
 from riskstream.operators import messages as M
 from riskstream.operators import model as ML
+from riskstream.operators import scored as S
+from riskstream.operators.drift import input_drift
+from riskstream.operators.features import rolling_features_known
 from riskstream.plans.messages import history_features
 from riskstream.sources.tables import materialize, read_table, shared_dir, write_partitioned
 
@@ -125,6 +129,103 @@ def fit_and_report(
     return out
 
 
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds and false alarms of each alert threshold on hold-out payments."""
+    _, test, model, parts = split_and_fit(spark, data_dir)
+    scored = ML.fraud_score(model, test).select(LABEL_COLUMN, "fraud_score")
+    out = E.threshold_tradeoff(materialize(spark, scored, "holdout-scores"))
+    parts.unpersist()
+    return out
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the live payments has moved from the
+    labelled ones, with features as the scoring job computes them."""
+    decoded = M.decode_records(read_table(spark, data_dir, "txn_messages"))
+    live = history_features(decoded.withColumn("batch_start", S.micro_batch_start(F.col("arrival_ts"))), scope=("batch_start",))
+    labelled = ML.with_training_features(read_table(spark, data_dir, "training_rows"))
+    sides = [rows.withColumn("avg_amount_10m", F.round("avg_amount_10m", 6)) for rows in (labelled, live)]
+    return input_drift(spark, *sides, NUMERIC_FEATURES["full"], CATEGORICAL_COLUMNS)
+
+
+def late_rows_handling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scorable payment scored under both policies for late rows: kept, or
+    dropped behind a ten-minute watermark; with the dropped of its micro-batch.
+
+    Features are those known when a payment's micro-batch was scored. A dropped
+    payment has none and counts in nobody else's.
+    """
+    _, _, model, parts = split_and_fit(spark, data_dir)
+    parts.unpersist()
+    key = list(M.RECORD_KEY)
+    decoded = M.decode_records(read_table(spark, data_dir, "txn_messages")).filter("is_json")
+    decoded = materialize(spark, decoded.withColumn("batch_start", S.micro_batch_start(F.col("arrival_ts"))), "decoded")
+    late = M.late_rows(decoded).select(*key, F.lit(True).alias("late"))
+    rows = materialize(spark, decoded.join(late, key, "left").fillna(False, ["late"]), "with-late")
+
+    def scored(part: DataFrame, policy: str) -> DataFrame:
+        features = rolling_features_known(
+            part, "batch_start", "User_ID", F.unix_seconds("event_time"), "Transaction_Amount", "Risk_Score"
+        )
+        names = {"avg_amount_10m": f"avg_{policy}", "risky_count_10m": f"risky_{policy}", "fraud_score": f"score_{policy}"}
+        return ML.fraud_score(model, M.scorable(features)).select(*key, "batch_start", "late", *(F.col(a).alias(b) for a, b in names.items()))
+
+    keep = scored(rows, "keep")
+    drop = scored(rows.filter(~F.col("late")), "drop").drop("batch_start", "late")
+    dropped = F.count_if("late").over(Window.partitionBy("batch_start"))  # five seconds of arrivals
+    return keep.join(drop, key, "left").select(
+        "msg_offset", "topic_partition", "batch_start", "late", "avg_keep", "risky_keep", "score_keep",
+        "avg_drop", "risky_drop", "score_drop", dropped.alias("dropped"),
+    )
+
+
+def choose_fraud_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: str = "2026-02-17 00:00:00"
+) -> DataFrame:
+    """Train on each feature set, compare on the payments from `cutoff` on and
+    save the model of the highest AUC, of equal ones the smallest set."""
+    rows = prepare(read_table(spark, data_dir, "training_rows"), "full")
+    rows = rows.withColumn("event_time", parse_training_time(F.col("Timestamp")))
+    needed = [name for name in NUMERIC_FEATURES["full"] if name in rows.columns]
+    rows = materialize(spark, ML.complete_rows(rows, [*needed, "event_time"]), "labelled-features")
+    is_test = F.col("event_time") >= F.lit(f"{cutoff}Z").cast("timestamp")
+    train, test = rows.filter(~is_test), rows.filter(is_test)
+    found = []
+    for name in ("base", "saved", "full"):
+        model = ML.fit(train, NUMERIC_FEATURES[name])
+        print(f"Feature set {name}:")
+        found.append((name, model, report(spark, train, test, model, verbose=True).first()))
+    best = max(found, key=lambda x: -1.0 if x[2]["auc"] is None else x[2]["auc"])
+    ML.save_model(best[1], model_path or shared_dir(spark, "models", "fraud"))
+    return spark.createDataFrame(
+        [(name, *figures, name == best[0]) for name, _, figures in found],
+        "feature_set string, train_rows long, test_rows long, auc double, weighted_precision double, weighted_recall double, selected boolean",
+    )
+
+
+def saved_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None, flag_threshold: float = 0.6) -> DataFrame:
+    """Stored payments scored without ten-minute features, by the model at
+    `model_path` or by one that is trained and saved now.
+
+    Fields that the payments table lacks come from the first payment_details
+    row of the transaction id. Payments without one, or lacking a numeric
+    feature, are left out.
+    """
+    if model_path is None:
+        model_path = shared_dir(spark, "models", "fraud_saved")
+        _, _, model, parts = split_and_fit(spark, data_dir, "saved")
+        ML.save_model(model, model_path)
+        parts.unpersist()
+    details = read_table(spark, data_dir, "payment_details")
+    fields = F.struct("card_type", "card_age", "transaction_distance", "authentication_method", "is_weekend")
+    details = details.groupBy("transaction_id").agg(F.min_by(fields, "detail_id").alias("d")).select("transaction_id", "d.*")
+    rows = read_table(spark, data_dir, "txn_store").drop("fraud_score", "fraud_flag").join(details, "transaction_id")
+    names = {name.lower(): name for name in (*NUMERIC_FEATURES["saved"], *CATEGORICAL_COLUMNS)}
+    rows = ML.complete_rows(rows.withColumnsRenamed(names), NUMERIC_FEATURES["saved"], label=None)
+    scored = ML.flag_fraud(ML.fraud_score(ML.load_model(model_path), rows), flag_threshold)
+    return scored.select("id", "transaction_id", "event_time", "fraud_score", "fraud_flag")
+
+
 def train_fraud_model_base(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The second training script: no risk score and no ten-minute features."""
     return train_fraud_model(spark, data_dir, model_path, preset="base")

@@ -10,6 +10,8 @@ the batch, optional refresh callbacks rebuild report snapshots.
 
 from __future__ import annotations
 
+import argparse
+import datetime as dt
 import time
 from collections.abc import Callable
 
@@ -105,8 +107,8 @@ def start_ingest(
     topic: str,
     store: StoreTable,
     checkpoint: str,
-    created_at: str,
-    fallback: str,
+    created_at: str | None = None,
+    fallback: str | None = None,
     reject_log: str | None = None,
     processing_log: str | None = None,
     on_stored: Callable[[SparkSession, int, DataFrame | None], None] | None = None,
@@ -114,6 +116,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the consumer of one scored topic.
 
+    created_at and fallback are the insert time and the time of payments whose
+    own can't be read; by default both are the time of the micro-batch.
     on_stored(spark, batch_id, new_records) runs after every non-empty
     micro-batch, for snapshot refreshes.
     """
@@ -122,10 +126,45 @@ def start_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         adapt_batch_session(batch)
         received = messages(spark, source, batch, SCORED_LOG_SCHEMA)
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         ingest_batch(
-            spark, received, batch_id, topic, store, created_at, fallback, reject_log, processing_log, on_stored, stream_id(spark)
+            spark, received, batch_id, topic, store, created_at or now, fallback or now, reject_log, processing_log, on_stored, stream_id(spark)
         )
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: store the messages of one scored topic."""
+    p = argparse.ArgumentParser(description=__doc__)
+    p.add_argument("--source", required=True, help="kafka:<topic> or the folder that the scoring job writes")
+    p.add_argument("--table", required=True, choices=["payments", "alerts"])
+    p.add_argument("--store", required=True, help="folder of the stored table")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--commits", help="the scoring job's commits folder: read complete batches only")
+    p.add_argument("--rejected", help="folder for rejected messages and their reasons")
+    p.add_argument("--processing-log")
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--available-now", action="store_true")
+    a = p.parse_args(argv)
+    spark = SparkSession.builder.appName(f"riskstream-{a.table}").config("spark.ui.enabled", "false").getOrCreate()
+    if a.source.startswith("kafka:"):
+        source = Endpoint("kafka", a.source.removeprefix("kafka:"), {"kafka.bootstrap.servers": a.bootstrap_servers})
+    else:
+        source = Endpoint("files", a.source, {"commits": a.commits}) if a.commits else Endpoint("files", f"{a.source}/*")
+    start_ingest(
+        spark,
+        source,
+        S.PAYMENTS_TOPIC if a.table == "payments" else S.ALERTS_TOPIC,
+        StoreTable(a.table, a.store),
+        a.checkpoint,
+        reject_log=a.rejected,
+        processing_log=a.processing_log,
+        available_now=a.available_now,
+    ).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

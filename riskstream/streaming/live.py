@@ -76,6 +76,17 @@ def hourly_refresher(payments: StoreTable, path: str, as_of: str, hours: int = 1
     return refresh
 
 
+def hourly_alerts_refresher(alerts: StoreTable, path: str, as_of: str, hours: int = 12) -> Refresher:
+    """Replace the hourly alert series after each batch that stores an alert."""
+
+    def refresh(spark: SparkSession, batch_id: int, new: DataFrame | None) -> None:
+        if new is not None:
+            stored = alerts.current(spark, lookback_start(as_of, hours))
+            publish(R.hourly_series(stored, as_of, hours, "total_alerts", "flagged_alerts"), path, batch_id)
+
+    return refresh
+
+
 def high_risk_refresher(alerts: StoreTable, path: str, as_of: str, hours: int = 24, k: int = 10) -> Refresher:
     """Replace the top-users snapshot after each batch that stores an alert."""
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import argparse
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from riskstream.operators import model as ML
 from riskstream.operators import scored as S
 from riskstream.operators.features import rolling_features
 from riskstream.sources.tables import append_partitioned
+from riskstream.sources.versions import Versions
 from riskstream.streaming.sources import (
     RAW_LOG_SCHEMA,
     Endpoint,
@@ -77,6 +80,23 @@ def score_decoded(decoded: DataFrame, model: PipelineModel, config: ScoringConfi
     return out, bad
 
 
+def set_late_aside(spark: SparkSession, decoded: DataFrame, state: str, batch_id: int, late_seconds: int) -> DataFrame:
+    """(msg_offset, topic_partition) of a micro-batch's late records.
+
+    The latest event time is kept from batch to batch in the folder `state`,
+    with that from before the last batch, from which a replay of it starts.
+    """
+    latest = decoded.agg(F.unix_micros(F.max("event_time"))).first()[0]
+
+    def advance(now: dict | None) -> dict:
+        now = now or {"batch": -1, "before": None, "latest": None}
+        before = now["before"] if now["batch"] == batch_id else now["latest"]
+        return {"batch": batch_id, "before": before, "latest": max((t for t in (before, latest) if t is not None), default=None)}
+
+    before = Versions(spark, state).update(advance)["before"]
+    return M.late_rows(decoded, late_seconds, before).select("msg_offset", "topic_partition")
+
+
 def start_scoring(
     spark: SparkSession,
     source: Endpoint,
@@ -94,7 +114,8 @@ def start_scoring(
     source: raw payment messages; model_path: the saved pipeline; alerts and
     payments: the two sinks (payments unused by the single-topic job);
     checkpoint: offsets and progress; quarantine_path: side table of
-    records that cannot be scored; commits: a folder where each batch is named
+    records that cannot be scored and of late ones that are dropped, with the
+    reason, by batch_id; commits: a folder where each batch is named
     once both sinks, which have to be folders, hold it. Consumers that read by
     it see a flagged payment in both or in neither. Without it, as with topics,
     alerts are written first, so a stopped job loses none of them.
@@ -114,7 +135,12 @@ def start_scoring(
         if decoded.count() == 0:
             decoded.unpersist()
             return
-        scored, bad = score_decoded(decoded, model, config)
+        late = None
+        if config.late_rows == "drop":
+            late = set_late_aside(spark, decoded, f"{checkpoint}/latest_event", batch_id, config.late_seconds).persist()
+        scored, bad = score_decoded(decoded if late is None else decoded.join(late, list(M.RECORD_KEY), "left_anti"), model, config)
+        if late is not None:
+            bad = bad.union(late.withColumn("reason", F.lit("late")))
         scored = scored.persist()
         try:
             if quarantine_path:
@@ -131,6 +157,8 @@ def start_scoring(
         finally:
             scored.unpersist()
             decoded.unpersist()
+            if late is not None:
+                late.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -160,6 +188,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--commits", help="a folder that names the batches which both sinks hold (folder sinks)")
     p.add_argument("--bootstrap-servers")
     p.add_argument("--single-topic", action="store_true")
+    p.add_argument("--late-rows", choices=["keep", "drop"], default="keep")
     p.add_argument("--available-now", action="store_true")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("riskstream-scoring").config("spark.ui.enabled", "false").getOrCreate()
@@ -177,7 +206,7 @@ def main(argv: list[str] | None = None) -> None:
         a.checkpoint,
         payments=ep(a.payments),
         quarantine_path=a.quarantine,
-        config=SINGLE_TOPIC if a.single_topic else TWO_TOPIC,
+        config=replace(SINGLE_TOPIC if a.single_topic else TWO_TOPIC, late_rows=a.late_rows),
         available_now=a.available_now,
         commits=a.commits,
     )

@@ -1,11 +1,15 @@
 """Features as they were known on arrival, and both ways to treat late rows."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskstream.operators.features import rolling_features_known
+from riskstream.streaming.scoring import set_late_aside
+
+T0 = dt.datetime(2026, 3, 1)
 
 
 @pytest.mark.parametrize("bucket_seconds", [700, 3600])
@@ -30,3 +34,19 @@ def test_features_known_on_arrival_equal_brute_force(spark, bucket_seconds):
         amounts = [a for a, _ in frame if a is not None]
         assert row.avg_amount_10m == pytest.approx(sum(amounts) / len(amounts) if amounts else 0.0)
         assert row.risky_count_10m == sum(r is not None and r >= 0.75 for _, r in frame)
+
+
+def test_late_payments_are_set_aside_across_batches_and_replays(spark, scratch_dir):
+    schema = "topic_partition int, msg_offset long, User_ID string, event_time timestamp, arrival_ts timestamp"
+
+    def batch(*seconds):  # each payment arrives a second after the one before
+        rows = [(0, i, "u", T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(days=1, seconds=i)) for i, s in enumerate(seconds)]
+        return spark.createDataFrame(rows, schema)
+
+    def late(batch_id, *seconds):
+        return {r.msg_offset for r in set_late_aside(spark, batch(*seconds), f"{scratch_dir}/latest", batch_id, 600).collect()}
+
+    assert late(0, 1000, 5000, 4400, 4399) == {3}
+    assert late(1, 4399, 9000, 5000) == {0, 2}
+    assert late(1, 4399, 9000, 5000) == {0, 2}  # the batch comes again
+    assert late(2, 8400, 8399) == {1}

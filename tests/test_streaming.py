@@ -8,15 +8,17 @@ import random
 
 import pytest
 
-from riskstream.config import NUMERIC_FEATURES, SINGLE_TOPIC, TWO_TOPIC
+from riskstream.config import NUMERIC_FEATURES, SINGLE_TOPIC, TWO_TOPIC, ScoringConfig
 from riskstream.operators import model as ML
 from riskstream.operators import reports as R
 from riskstream.operators import scored as S
 from riskstream.sources.versions import Versions
 from riskstream.streaming import live as L
+from riskstream.streaming import scoring
 from riskstream.streaming import state as ST
 from riskstream.streaming.ingest import StoreTable, ingest_batch, start_ingest
 from riskstream.streaming.scoring import start_scoring
+from riskstream.streaming.service import score_and_store
 from riskstream.streaming.sources import RAW_LOG_SCHEMA, SCORED_LOG_SCHEMA, Endpoint, read_stream
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -143,6 +145,40 @@ def test_scoring_two_topic_restart(spark, tmp_path, model_path):
         assert row.location in CATS["Location"] and row.account_balance == 1000.0
 
 
+def test_service_stopped_between_its_sinks_loses_and_repeats_nothing(spark, tmp_path, model_path, monkeypatch):
+    src, folder = str(tmp_path / "src"), str(tmp_path / "service")
+    _write_chunk(spark, src, "c0000", _raw_rows(0, 30), RAW_LOG_SCHEMA)
+    everything_flagged = ScoringConfig(flag_threshold=-1.0)
+
+    def run():
+        source = Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1})
+        return score_and_store(
+            spark, source, model_path, folder, "2026-03-29 01:00:00", "2026-03-29 00:00:00", "2026-03-01 12:00:00", everything_flagged
+        )
+
+    written, write = [], scoring.write_messages
+
+    def stop_at_second_sink(log, sink, batch_id):
+        written.append(sink.name)
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        write(log, sink, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "write_messages", stop_at_second_sink)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert os.path.exists(written[0]) and not os.path.exists(f"{folder}/commits")  # no consumer reads the half batch
+    for n in (30, 50, 50):
+        payments, alerts = run()
+        ids = sorted(r.transaction_id for r in payments.current(spark).collect())
+        assert ids == sorted(r.transaction_id for r in alerts.current(spark).collect())
+        assert ids == sorted(f"TXN_{i}" for i in range(n))
+        assert L.latest(spark, f"{folder}/kpis").first().total_transactions == n
+        if n == 30:
+            _write_chunk(spark, src, "c0001", _raw_rows(30, 20), RAW_LOG_SCHEMA)
+
+
 def test_scoring_single_topic_sends_everything_to_alerts(spark, tmp_path, model_path):
     src = str(tmp_path / "src")
     _write_chunk(spark, src, "c0000", _raw_rows(0, 25), RAW_LOG_SCHEMA)
