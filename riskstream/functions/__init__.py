@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: JSON, time parsing, rounding."""
 
-from riskstream.functions.jsonfields import decode_object, is_json_object
+from riskstream.functions.jsonfields import is_object, parse_object
 from riskstream.functions.numeric import round_half_up
 from riskstream.functions.timeparse import (
     consumer_event_time,
@@ -11,9 +11,9 @@ from riskstream.functions.timeparse import (
 
 __all__ = [
     "consumer_event_time",
-    "decode_object",
     "epoch_second",
-    "is_json_object",
+    "is_object",
+    "parse_object",
     "parse_payment_time",
     "parse_training_time",
     "round_half_up",

@@ -10,18 +10,16 @@ from pyspark.sql import types as T
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is a well-formed JSON object (not null, empty,
-    truncated, an array or a scalar)."""
-    # The key parser alone would take single quotes.
-    return F.json_object_keys(value).isNotNull() & F.from_json(value, "map<string,string>", STRICT_JSON).isNotNull()
+def parse_object(value: Column, schema: T.StructType) -> Column:
+    """The text's JSON object as [struct, struct of nulls], or something else
+    than a first struct of two when the text isn't exactly one object.
 
+    The parser ignores what follows a complete value. So the text is parsed as
+    the first of two elements, where anything that follows it is an error.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
 
-def decode_object(value: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object into a struct of the given fields.
 
-    Field names match exactly. A field that is absent, null or of the wrong
-    JSON type is null; a value that is not a JSON object gives a null struct,
-    so every field reads as null.
-    """
-    return F.when(is_json_object(value), F.from_json(value, schema, STRICT_JSON))
+def is_object(parsed: Column) -> Column:
+    """Whether parse_object found a well-formed JSON object."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))

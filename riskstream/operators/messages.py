@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.config import SCORING_REQUIRED
-from riskstream.functions.jsonfields import STRICT_JSON, is_json_object
+from riskstream.functions.jsonfields import is_object, parse_object
 from riskstream.functions.timeparse import parse_payment_time
 from riskstream.schemas import RAW_FIELD_NAMES, RAW_PAYMENT
 
@@ -54,23 +54,16 @@ def parse_payload(messages: DataFrame, key: tuple[str, ...], schema, strict_text
     parse_schema = T.StructType(
         [T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields]
     )
-    first = messages.select(*key, "arrival_ts", "value", F.from_json(F.col("value"), parse_schema, STRICT_JSON).alias("_payload"))
+    parsed = messages.select(*key, "arrival_ts", parse_object(F.col("value"), parse_schema).alias("_parsed"))
+    is_json = is_object(F.col("_parsed"))
 
     def field(name: str) -> Column:
-        c = F.col("_payload")[name]
+        c = F.when(is_json, F.get("_parsed", F.lit(0))[name])
         if name in text:
             return F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
         return c
 
-    fields = [field(f.name).alias(f.name) for f in schema.fields]
-    # Text that is not a JSON object (null, empty, truncated, an array or a
-    # scalar) parses to all-null fields, so a row with any field set is an
-    # object; only all-null rows pay for a second, key-only parse.
-    any_field = F.lit(False)
-    for f in schema.fields:
-        any_field = any_field | F.col("_payload")[f.name].isNotNull()
-    is_json = F.when(any_field, F.lit(True)).otherwise(is_json_object(F.col("value")))
-    return first.select(*key, "arrival_ts", is_json.alias("is_json"), *fields)
+    return parsed.select(*key, "arrival_ts", is_json.alias("is_json"), *(field(f.name).alias(f.name) for f in schema.fields))
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:

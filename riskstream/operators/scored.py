@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskstream.config import BATCH_SECONDS, FALLBACK_EVENT_TIME
-from riskstream.functions.jsonfields import decode_object
 from riskstream.functions.timeparse import consumer_event_time, micros_of_second, utc_wall_clock, wall_clock_text
 from riskstream.operators.messages import parse_payload
 from riskstream.schemas import SCORED_FIELDS, SCORED_MESSAGE, SCORED_REQUIRED
@@ -75,9 +74,9 @@ def accepted(parsed: DataFrame, topic: str | None = None) -> DataFrame:
 
 def normalize_event_times(scored: DataFrame, fallback: str = FALLBACK_EVENT_TIME) -> DataFrame:
     """Event time of every distinct record whose value carries an event_time string."""
-    raw = decode_object(F.col("value"), T.StructType([T.StructField("event_time", T.StringType())]))
+    parsed = parse_payload(scored, SCORED_KEY, T.StructType([T.StructField("event_time", T.StringType())]))
     rows = (
-        scored.select(*SCORED_KEY, raw["event_time"].alias("raw_event_time"))
+        parsed.select(*SCORED_KEY, F.col("event_time").alias("raw_event_time"))
         .filter(F.col("raw_event_time").isNotNull())
         .dropDuplicates(list(SCORED_KEY))
     )
@@ -191,8 +190,8 @@ def duplicate_delivery_summary(scored: DataFrame) -> DataFrame:
     """Per topic: rows, distinct records, redeliveries, distinct ids and ids
     carried by two or more records."""
     rows = scored.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
-    ident = decode_object(F.col("value"), T.StructType([T.StructField("Transaction_ID", T.StringType())]))
-    records = scored.select(*SCORED_KEY, ident["Transaction_ID"].alias("tid")).dropDuplicates(list(SCORED_KEY))
+    ids = parse_payload(scored, SCORED_KEY, T.StructType([T.StructField("Transaction_ID", T.StringType())]))
+    records = ids.select(*SCORED_KEY, F.col("Transaction_ID").alias("tid")).dropDuplicates(list(SCORED_KEY))
     rec_counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
     per_id = records.filter(F.col("tid").isNotNull()).groupBy("topic", "tid").agg(F.count(F.lit(1)).alias("n"))
     id_counts = per_id.groupBy("topic").agg(

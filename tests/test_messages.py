@@ -240,3 +240,17 @@ def test_fields_of_the_wrong_json_type_are_absent(spark):
     scored = '{"Transaction_ID": "T", "User_ID": "U", "Transaction_Amount": "NaN", "event_time": "x", "fraud_flag": 1, "fraud_score": 1}'
     rows = spark.createDataFrame([(1, "fraud_alerts", 0, T0, scored)], SCORED_SCHEMA)
     assert S.parse_scored(rows).first().reject_reason == "missing_field"
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Text after the object, or a value of another type, is not accepted (made-up messages)."""
+    good = ['{"Transaction_ID":"a","event_time":"2026-03-20 10:00:00"}', ' {"Transaction_ID":"b","event_time":"x","n":{"m":[1]}} \n']
+    bad = [good[0] + rest for rest in (" xyz", " {}", "}", ",", "]", "] x")] + ["[" + good[0] + "]", '{"Transaction_ID":"a"', "", "5", None]
+    typed = ['{"Transaction_ID":5,"event_time":5}', "{}"]
+    rows = [(i, "fraud_alerts", 0, None, value) for i, value in enumerate([*good, *bad, *typed])]
+    log = spark.createDataFrame(rows, "msg_offset long, topic string, topic_partition int, arrival_ts timestamp, value string")
+    decoded = M.decode_records(log)
+    assert {r.msg_offset for r in decoded.where("is_json").collect()} == {0, 1, 13, 14}
+    assert {r.Transaction_ID for r in decoded.collect()} == {"a", "b", None}
+    assert {r.msg_offset for r in S.normalize_event_times(log, "2026-03-29 00:00:00").collect()} == {0, 1}
+    assert S.duplicate_delivery_summary(log).first().transaction_ids == 2
