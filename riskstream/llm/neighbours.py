@@ -2,9 +2,10 @@
 
 Vectors are projected to a few dimensions with normal random numbers, where
 squared distances are the true ones times a chi-square value. A kd-tree over
-the projections gives a query its candidates nearest first; each is measured
-on the original vectors. The search stops once any nearer vector would have
-come up with the asked confidence, which the chi-square distribution tells.
+the projections gives a query its candidates from near to far. One is measured
+on the original vectors only while a vector as near as the k-th best may, with
+the asked confidence, project so far away, which the chi-square distribution
+tells; beyond that distance the search stops.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskstream.llm.vectors import matrix, usable_vectors
 
-PROJECTED = 8  # dimensions of the projection; even, see chi_square_quantile
+PROJECTED = 32  # dimensions of the projection; even, see chi_square_quantile
 LEAF = 64
 
 
@@ -37,6 +38,7 @@ class ProjectionTree:
     """kd-tree over the projections of one block of vectors."""
 
     def __init__(self, points: np.ndarray):
+        self.points = points
         parts, leaves = [np.arange(len(points))], []
         while parts:
             part = parts.pop()
@@ -58,35 +60,42 @@ class ProjectionTree:
         return order, squared[order]
 
 
-def _search(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int, limit: float
-) -> pd.DataFrame:
-    """The k nearest found in one block for each query."""
-    # One more component makes all vectors equally long, so that the largest
-    # inner product is the smallest distance.
-    room = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))
-    normal = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTED))
-    tree = ProjectionTree(np.column_stack([vectors, room]) @ normal)
-    found = []
-    for own, query, point in zip(query_ids, queries, queries @ normal[:-1], strict=True):
-        order, far = tree.by_distance(point)
-        best, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        length = query @ query + longest**2
-        while at < len(order):
-            if len(best) == k and far[at] > limit * max(0.0, length - 2 * scores[-1]):
-                break
-            some = np.concatenate([tree.members[leaf] for leaf in order[at : at + step]])
+class Searcher:
+    """Searches one block of vectors, none longer than `longest`. `measured`
+    counts the vectors that were compared with a query as they are."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, limit: float):
+        self.ids, self.vectors, self.longest, self.limit, self.measured = ids, vectors, longest, limit, 0
+        # One more component makes all vectors equally long, so that the largest
+        # inner product is the smallest distance.
+        room = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))
+        self.normal = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTED))
+        self.tree = ProjectionTree(np.column_stack([vectors, room]) @ self.normal)
+
+    def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the k nearest found, best first."""
+        # The query's length doesn't matter to the order, but to the distances.
+        stretch = self.longest / math.sqrt(query @ query)
+        point = (query * stretch) @ self.normal[:-1]
+        order, far = self.tree.by_distance(point)
+        best, scores, at, step, reach = np.zeros(0, np.int64), np.zeros(0), 0, 4, math.inf
+        while at < len(order) and far[at] <= reach:
+            some = np.concatenate([self.tree.members[leaf] for leaf in order[at : at + step]])
             at, step = at + step, 2 * step
-            some = some[ids[some] != own]
-            best, scores = np.concatenate([best, some]), np.concatenate([scores, vectors[some] @ query])
-            nearest = np.lexsort((ids[best], -scores))[:k]
+            gap = self.tree.points[some] - point
+            some = some[(np.einsum("ij,ij->i", gap, gap) <= reach) & (self.ids[some] != own)]
+            self.measured += len(some)
+            # Summed row by row in one order: equal vectors get equal scores.
+            best, scores = np.append(best, some), np.append(scores, (self.vectors[some] * query).sum(1))
+            nearest = np.lexsort((self.ids[best], -scores))[:k]
             best, scores = best[nearest], scores[nearest]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[best], "score": scores}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            if len(best) == k:
+                reach = self.limit * max(0.0, 2 * self.longest**2 - 2 * scores[-1] * stretch) * (1 + 1e-9) + 1e-9 * self.longest**2
+        return self.ids[best], scores
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.97, block: int = 16_384
+    vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.9, block: int = 16_384
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products found for
     each query among all `vectors` but its own; ties go to the smaller vec_id.
@@ -116,9 +125,12 @@ def nearest_neighbours(
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if own.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _search(
-            own["vec_id"].to_numpy(), matrix(own["embedding"]), asked["vec_id"].to_numpy(), matrix(asked["embedding"]), longest, k, limit
-        )
+        searcher = Searcher(own["vec_id"].to_numpy(), matrix(own["embedding"]), longest, limit)
+        found = []
+        for query_id, query in zip(asked["vec_id"], matrix(asked["embedding"]), strict=True):
+            ids, scores = searcher.nearest(query_id, query, k)
+            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
+        return pd.concat(found)
 
     near = (
         deal(vectors, "block", blocks, "part", groups).groupBy("block", "part")

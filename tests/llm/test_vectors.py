@@ -3,7 +3,7 @@
 import numpy as np
 
 from riskstream.llm.near_vectors import near_duplicate_vectors
-from riskstream.llm.neighbours import chi_square_quantile, nearest_neighbours
+from riskstream.llm.neighbours import PROJECTED, Searcher, chi_square_quantile, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<double>, component string, score int"
 ODD = [None, [], [0.0] * 24, [float("nan")] + [1.0] * 23, [None] + [1.0] * 23, [float("inf")] * 24, [1.0, 2.0]]
@@ -48,6 +48,30 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_copies_are_ranked_by_id(spark):
+    """Equal vectors have equal scores, wherever they lie in a block."""
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.standard_normal((12, 33)), 50, axis=0)[rng.permutation(600)]
+    vectors = frame(spark, x)
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 15 = 0"), k=20, block=150).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    for q, ranks in found.items():
+        copies = [i for i in range(600) if i != q and (x[i] == x[q]).all()]
+        assert [ranks[k] for k in range(1, 21)] == copies[:20]
+
+
+def test_most_vectors_are_never_measured():
+    x = np.random.default_rng(3).standard_normal((8000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    searcher, hits = Searcher(np.arange(8000), x, 1.0, chi_square_quantile(0.9, PROJECTED)), 0
+    for q in range(50):
+        scores = (x * x[q]).sum(1)
+        scores[q] = -1
+        hits += len(np.intersect1d(np.argsort(-scores)[:20], searcher.nearest(q, x[q], 20)[0]))
+    assert hits >= 0.9 * 50 * 20 and searcher.measured < 0.6 * 50 * 8000
+
+
 def test_few_candidates(spark):
     vectors = frame(spark, made_up()[:4])
     assert nearest_neighbours(vectors, vectors, k=10).count() == 12
