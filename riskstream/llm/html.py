@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from zlib import crc32
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL
 )
+_COMMENT = re.compile(r"<!--.*()()()\Z", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
@@ -27,17 +29,23 @@ _NOISE_NAMES = set(
     contentinfo""".split()
 )
 _ARTICLE_NAMES = set("article main content post entry story body".split())
+_LAYOUT = set("with has no without".split())  # as in content-with-sidebar
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_TITLES = HEADINGS[:2]  # links in them lead to the page itself, not away from it
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
-    """One open element of a page."""
+    """One element of a page. `path` is a number for the names on the way to it
+    from the top; length, linked and content cover the elements inside it."""
 
     tag: str
-    path: str
+    parent: Node | None
+    path: int
     noise: bool
     article: bool
+    title: bool
     children: list[str] = field(default_factory=list)
     content: int = 0
     length: int = 0
@@ -46,11 +54,10 @@ class Node:
 
 @dataclass
 class Block:
-    """Text between two block-level tags, and the paths of the elements around;
-    within an article or main element, of those inside it only."""
+    """Text between two block-level tags, and the innermost such element."""
 
     text: str
-    paths: tuple[str, ...]
+    node: Node
 
 
 @dataclass
@@ -59,7 +66,20 @@ class Page:
     nodes: list[Node]
 
 
-def _describe(tag: str, attributes: str, parent: Node | None) -> Node:
+def _is_noise_name(name: str, others: list[str]) -> bool:
+    """Whether a class, id or role marks its element as no part of the article.
+
+    The noise word decides in a compound such as post-comments or main-menu.
+    Standing alone it gives way to another name that is an article's.
+    """
+    words = set(re.split(r"[-_]", name))
+    noise = words & _NOISE_NAMES
+    if not noise or words & _LAYOUT or (noise == {"header"} and words & _ARTICLE_NAMES):
+        return False
+    return len(words) > 1 or not any(other in _ARTICLE_NAMES for other in others)
+
+
+def _describe(tag: str, attributes: str, parent: Node) -> Node:
     names, hidden = [], False
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
@@ -67,14 +87,14 @@ def _describe(tag: str, attributes: str, parent: Node | None) -> Node:
             names += value.split()
         else:
             hidden |= key == "hidden" or (key == "aria-hidden" and value == "true") or "display:none" in value.replace(" ", "")
-    words = {w for name in names for w in re.split(r"[-_]", name)}
-    article = (parent is not None and parent.article) or tag in ("article", "main")
-    named = bool(words & _NOISE_NAMES) and not words & _ARTICLE_NAMES and tag not in ("html", "body", "article", "main")
-    if article and words & _NOISE_NAMES <= {"header"}:
-        named = False
-    noise = (parent is not None and parent.noise) or hidden or named or tag in _NOISE_TAGS or (tag == "header" and not article)
+    article = parent.article or tag in ("article", "main")
+    named = tag not in ("html", "body", "article", "main") and any(
+        _is_noise_name(name, names) for name in names if not (article and name == "header")
+    )
+    noise = parent.noise or hidden or named or tag in _NOISE_TAGS or (tag == "header" and not article)
     label = ".".join([tag, *sorted(re.sub(r"\d+", "#", name) for name in names[:3])])
-    return Node(tag, f"{parent.path}>{label}" if parent else label, noise, article)
+    path = (parent.path ^ crc32(label.encode("utf-8", "replace"))) * 0x5851F42D4C957F2D % (1 << 63) + 1
+    return Node(tag, parent, path % (1 << 63), noise, article, parent.title or tag in _TITLES)
 
 
 def parse_page(html: str) -> Page:
@@ -85,39 +105,43 @@ def parse_page(html: str) -> Page:
     paragraph, an end tag ends all elements inside, and what is still open at
     the end of the text ends there.
     """
-    stack = [Node("", "", False, False)]
+    stack = [Node("", None, 0, False, False, False)]
     blocks, nodes, text = [], [], []
-    links = at = 0
+    links, opened, last = 0, Counter(), html.rfind(">")
 
     def flush() -> None:
         nonlocal text
         joined = _SPACE.sub(" ", unescape("".join(text))).strip() if text else ""
         text = []
         if joined:
-            around = [n for n in stack[1:] if n.tag not in _INLINE]
-            inner = [n for n in around if n.article and n.tag not in ("article", "main")] if stack[-1].article else around
-            blocks.append(Block(joined, tuple(n.path for n in inner)))
-            for node in around:
-                node.content = crc32(joined.encode("utf-8", "replace"), node.content)
-                node.length += len(joined)
+            node = stack[-1]
+            while node.tag in _INLINE:
+                node = node.parent
+            blocks.append(Block(joined, node))
+            node.content = crc32(joined.encode("utf-8", "replace"), node.content)
+            node.length += len(joined)
 
     def close(to: int) -> None:
         nonlocal links
         while len(stack) > to:
             node = stack.pop()
             links -= node.tag == "a"
+            opened[node.tag] -= 1
+            node.parent.linked += node.linked
+            node.parent.length += node.length
+            if node.content:
+                node.parent.content = crc32(b"%d" % node.content, node.parent.content)
             if node.tag not in _INLINE and not node.noise:
                 nodes.append(node)
 
     def read(data: str) -> None:
         if data and not stack[-1].noise:
             text.append(data)
-            if links:
-                for node in stack[1:]:
-                    node.linked += len(data)
+            if links and not stack[-1].title:
+                stack[-1].linked += len(data)
 
-    position, token = 0, _TOKEN.search(html)
-    while token:
+    position, token = 0, (_TOKEN if last >= 0 else _COMMENT).search(html)
+    while token:  # each element is opened and closed once, so the work grows with the page
         read(html[position : token.start()])
         position = token.end()
         ending, tag, attributes = token.groups()
@@ -127,8 +151,8 @@ def parse_page(html: str) -> Page:
         elif tag == "br":
             text.append(" ")
         elif ending:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if at:
+            if opened[tag]:
+                at = next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag)
                 if any(n.tag not in _INLINE for n in stack[at:]):
                     flush()
                 close(at)
@@ -145,7 +169,7 @@ def parse_page(html: str) -> Page:
                 flush()
                 ends = _CLOSES.get(tag, set()) | {"p"}
                 limit = {"ul", "ol", "dl", "table", "article", "div", "section", "body"}
-                for k in range(len(stack) - 1, 0, -1):
+                for k in range(len(stack) - 1, 0, -1) if any(opened[end] for end in ends) else ():
                     if stack[k].tag in ends:
                         close(k)
                         break
@@ -153,14 +177,16 @@ def parse_page(html: str) -> Page:
                         break
             elif stack[-1].noise:
                 flush()
-            node = _describe(tag, attributes, stack[-1] if len(stack) > 1 else None)
+            node = _describe(tag, attributes, stack[-1])
             if tag not in _INLINE:
                 stack[-1].children.append(tag)
             elif node.noise and not stack[-1].noise:
                 flush()
             links += tag == "a"
+            opened[tag] += 1
             stack.append(node)
-        token = _TOKEN.search(html, position)
+        # Without a later end of a tag, only an open comment is left to find.
+        token = (_TOKEN if position <= last else _COMMENT).search(html, position)
     read(html[position:])
     flush()
     close(1)

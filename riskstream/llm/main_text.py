@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.llm.html import parse_page
+from riskstream.llm.html import HEADINGS, Node, Page, parse_page
 
 CROWDED = 1000  # a site with at least one in so many of all pages is dealt over several tasks
 SLOTS = 256  # parts that the pages of such a site are dealt into
@@ -69,10 +69,10 @@ def site_importance(pages: DataFrame) -> DataFrame:
 
     # Copies meet by their digest as lists of nodes, which are smaller than pages.
     parsed = pages.select("host", "digest", "html").mapInPandas(
-        parse, "host string, digest long, paths array<string>, styles array<long>, contents array<long>, linked array<double>"
+        parse, "host string, digest long, paths array<long>, styles array<long>, contents array<long>, linked array<double>"
     )
     nodes = parsed.repartition("host", "digest").mapInPandas(
-        merge, "host string, path string, style long, content long, n long, links double"
+        merge, "host string, path long, style long, content long, n long, links double"
     )
     # Both counts come out of one pass over the pages.
     kinds = [[F.col("host"), F.col("path"), F.col("style")], [F.col("host"), F.col("path"), F.col("content")]]
@@ -97,6 +97,39 @@ def site_importance(pages: DataFrame) -> DataFrame:
     return both.select("host", "path", "pages", importance.alias("importance"))
 
 
+def kept_blocks(page: Page, furniture: set[int]) -> list[str]:
+    """Texts of a page outside the branches that its site's tree marks.
+
+    Of an article or main element only the branches inside it are judged. A
+    heading that reads the same on many pages, or is a link, stays if text that
+    it stands above does.
+    """
+    judged: dict[Node, bool] = {}
+
+    def is_furniture(node: Node) -> bool:
+        above, inside = [], node.article
+        while node.parent and node.article == inside and node not in judged:
+            above.append(node)
+            node = node.parent
+        low = node.article == inside and judged.get(node, False)
+        for inner in reversed(above):
+            low = judged[inner] = low or (inner.path in furniture and inner.tag not in ("article", "main"))
+        return low
+
+    kept, text_below = [], [False] * len(HEADINGS)
+    for block in reversed(page.blocks):
+        node = block.node
+        if node.tag in HEADINGS:
+            level = HEADINGS.index(node.tag)
+            keep = text_below[level] and not is_furniture(node.parent) or not is_furniture(node)
+            text_below[level:] = [False] * (len(HEADINGS) - level)
+        elif keep := not is_furniture(node):
+            text_below = [True] * len(HEADINGS)
+        if keep:
+            kept.append(block.text)
+    return kept[::-1]
+
+
 def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5) -> DataFrame:
     """(page_id, url, text) for pages (page_id, url string, html string).
 
@@ -127,9 +160,8 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5
         for frame in frames:
             texts = []
             for html, low in zip(frame["html"], frame["furniture"], strict=True):
-                low = set(low) if low is not None else set()
-                blocks = parse_page(html or "").blocks
-                texts.append("\n\n".join(b.text for b in blocks if not low.intersection(b.paths)))
+                low = set(low.tolist()) if low is not None else set()
+                texts.append("\n\n".join(kept_blocks(parse_page(html or ""), low)))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
     joined = pages.join(furniture, ["host", "slot"], "left").select("page_id", "url", "html", "furniture")

@@ -1,9 +1,11 @@
 """Main text: made-up pages with known articles."""
 
+import time
+
 import pytest
 
 from riskstream.llm.html import parse_page
-from riskstream.llm.main_text import extract_main_text
+from riskstream.llm.main_text import extract_main_text, kept_blocks
 
 ODD = {
     "": "",
@@ -58,3 +60,36 @@ def test_copies_of_a_page_keep_their_text(spark):
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert all("Story 0" in found[i] for i in range(8))
     assert all(found[i] == f"Story {i if i < 20 else 0}" for i in range(8, 120))
+
+
+def test_titles_and_repeated_subheads_stay(spark):
+    """Recipes of one site (made up): linked titles, the same subheads everywhere."""
+
+    def page(i):
+        links = "".join(f"<li><a href=/{k}>Recipe {k}</a>" for k in range(3))
+        return f"""<div class=site><h2>All recipes</h2><ul>{links}</ul></div>
+            <div class=recipe><div class=top><h1><a href=/{i}>Dish {i}</a></h1></div>
+            <h2>Ingredients</h2><p>{i} eggs</p><h2>Method</h2><h3>First</h3><p>Boil {i} minutes</p><h2>More</h2><ul>{links}</ul></div>"""
+
+    pages = spark.createDataFrame([(i, "http://a.example", page(i)) for i in range(20)], "page_id long, url string, html string")
+    for r in extract_main_text(pages).collect():
+        i = r.page_id
+        assert r.text == f"Dish {i}\n\nIngredients\n\n{i} eggs\n\nMethod\n\nFirst\n\nBoil {i} minutes"
+
+
+@pytest.mark.parametrize("name", ["post-comments", "main-menu", "content-ad", "article-sidebar", "comment-body", "reader_comments x"])
+def test_compound_noise_names(name):
+    assert [b.text for b in parse_page(f"<main><p>a</p><div class='{name}'><p>b</p></div></main>").blocks] == ["a"]
+
+
+@pytest.mark.parametrize("name", ["post-header", "content-with-sidebar", "main no-sidebar", "post sponsored", "commentary"])
+def test_names_of_articles(name):
+    assert [b.text for b in parse_page(f"<div class='{name}'><p>b</p></div>").blocks] == ["b"]
+
+
+@pytest.mark.parametrize("part", ["<div>", "<div>x", "<a ", "<a '", '<a ">" ', "<b></i>", "<td><center>x", "<!-- ", "<script>", "<p><a href=x>y", "</p>", "<h1>x", "<![ "])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    began = time.process_time()
+    page = parse_page(part * (1_000_000 // len(part)))
+    kept_blocks(page, {1})
+    assert time.process_time() - began < 20
