@@ -71,26 +71,35 @@ class Searcher:
         room = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))
         self.normal = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTED))
         self.tree = ProjectionTree(np.column_stack([vectors, room]) @ self.normal)
+        self.squares = (self.tree.points**2).sum(1)
+        self.leaf = np.empty(len(vectors), np.int64)
+        for leaf, members in enumerate(self.tree.members):
+            self.leaf[members] = leaf
 
     def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the k nearest found, best first."""
         # The query's length doesn't matter to the order, but to the distances.
-        stretch = self.longest / math.sqrt(query @ query)
+        stretch, slack = self.longest / math.sqrt(query @ query), 1e-9 * self.longest * math.sqrt(query @ query)
         point = (query * stretch) @ self.normal[:-1]
         order, far = self.tree.by_distance(point)
-        best, scores, at, step, reach = np.zeros(0, np.int64), np.zeros(0), 0, 4, math.inf
+        turn = np.empty(len(order), np.int64)
+        turn[order] = np.arange(len(order))
+        turn = turn[self.leaf]  # when each vector's leaf comes up
+        gap = self.squares - 2 * (self.tree.points @ point) + point @ point
+        best, scores, at, until, reach = np.zeros(0, np.int64), np.zeros(0), 0, 4, math.inf
         while at < len(order) and far[at] <= reach:
-            some = np.concatenate([self.tree.members[leaf] for leaf in order[at : at + step]])
-            at, step = at + step, 2 * step
-            gap = self.tree.points[some] - point
-            some = some[(np.einsum("ij,ij->i", gap, gap) <= reach) & (self.ids[some] != own)]
+            some = np.flatnonzero((turn >= at) & (turn < until) & (gap <= reach) & (self.ids != own))
+            at, until = until, 8 * until
             self.measured += len(some)
+            rough = self.vectors[some] @ query
+            least = scores[-1] if len(best) == k else np.partition(rough, -k)[-k] if len(some) > k else -math.inf
+            some = some[rough >= least - slack]
             # Summed row by row in one order: equal vectors get equal scores.
             best, scores = np.append(best, some), np.append(scores, (self.vectors[some] * query).sum(1))
             nearest = np.lexsort((self.ids[best], -scores))[:k]
             best, scores = best[nearest], scores[nearest]
             if len(best) == k:
-                reach = self.limit * max(0.0, 2 * self.longest**2 - 2 * scores[-1] * stretch) * (1 + 1e-9) + 1e-9 * self.longest**2
+                reach = self.limit * max(0.0, 2 * self.longest**2 - 2 * scores[-1] * stretch) + 1e-6 * self.longest**2
         return self.ids[best], scores
 
 
