@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm.tokens import WordEncoder
+from riskstream.llm.tokens import slices, word_encoder
 from riskstream.sources.tables import Scratch
 
 END = 1  # id after each document
@@ -90,7 +90,7 @@ def pack_documents(
     names = [f.split()[0] for f in fields.split(", ")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = WordEncoder(tokenizer), OpenBins(capacity, open_bins, _first_bin())
+        encoder, bins = word_encoder(tokenizer), OpenBins(capacity, open_bins, _first_bin())
 
         def out(rows: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
@@ -98,15 +98,15 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names=names)
 
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for k in range(0, len(ids), 1000):
+            ids, texts = batch.column("doc_id").to_pylist(), [text or "" for text in batch.column("text").to_pylist()]
+            for part in slices(texts):
                 rows = []
-                for doc, raw in zip(ids[k : k + 1000], encoder.encode([t or "" for t in texts[k : k + 1000]]), strict=True):
+                for doc, raw in zip(ids[part], encoder.encode(texts[part]), strict=True):
                     raw += END.to_bytes(4, "little")
                     for piece, at in enumerate(range(0, len(raw), 4 * capacity)):
-                        part = raw[at : at + 4 * capacity]
-                        row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part), *bins.place(len(part) // 4))
-                        rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+                        own = raw[at : at + 4 * capacity]
+                        row = (doc, piece, at // 4, len(own) // 4, zlib.crc32(own), *bins.place(len(own) // 4))
+                        rows.append((*row, np.frombuffer(own, "<i4")) if with_ids else row)
                 yield out(rows)
         yield out([(None, None, None, used, None, b, None, None)[: len(names)] for b, used in bins.open()])
 

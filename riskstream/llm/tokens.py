@@ -1,14 +1,28 @@
-"""Token ids of many texts, with each different word encoded once."""
+"""Token ids of many texts, with each different word of a batch encoded once."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_WORD = re.compile(r"([^\W\d_]*)(.*)", re.DOTALL)
-_MOST = 1_000_000  # words kept by one encoder before it starts afresh
+# Letters and then ASCII characters that no token joins with them.
+_PARTS = r"^(?P<letters>\pL*)(?P<rest>(?:[!-&(-@\[-`{-~][!-~]*)?)$"
+_AT_ONCE = 1024  # words of letters that are encoded as one text
+
+
+def _chosen(values: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of runs of values that lie in a row, the chosen ones in a row and where
+    each of them starts and the last one ends."""
+    starts, sizes = np.cumsum(lengths) - lengths, lengths[runs]
+    ends = np.append(0, np.cumsum(sizes))
+    kind = np.int32 if max(len(values), ends[-1]) < 1 << 31 else np.int64
+    places = np.repeat((starts[runs] - ends[:-1]).astype(kind), sizes)
+    places += np.arange(ends[-1], dtype=kind)
+    return values[places], ends
 
 
 class WordEncoder:
@@ -25,48 +39,64 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.ids: dict[str, bytes] = {}
-
-    def _encode_letters(self, words: list[str]) -> None:
-        """Each such word is one unit of the tokenizer, which ends with the
-        first end-of-word token; so many can be encoded as one text."""
-        for k in range(0, len(words), 1024):
-            part = words[k : k + 1024]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            if len(cuts) != len(part):
-                self._encode_rest(part)
-                continue
-            raw = ids.tobytes()
-            self.ids.update(zip(part, [raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
-
-    def _encode_rest(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words in a row, and how many each word has."""
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters. Each is one unit of the tokenizer, which
+        ends with the first end-of-word token; so they are encoded as one text."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_each(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids) > _MOST:
-            self.ids = {}
-        new: set[str] = set()
-        for words in split:
-            new.update(words)
-        new.difference_update(self.ids)
-        letters, joined, rest = set(), [], []
-        for word in new:
-            head, tail = _WORD.fullmatch(word).groups()
-            # Characters whose lower-case or composed form could change the cut
-            # next to them go to the tokenizer as they are.
-            if not tail and head.lower().isalpha():
-                letters.add(word)
-            elif tail.isascii() and tail[:1] != "'" and head.lower().isalpha():
-                joined.append((word, head, tail))
-            else:
-                rest.append(word)
-        parts = {part for _, *both in joined for part in both} - self.ids.keys()
-        letters |= {p for p in parts if p.isalpha()}
-        self._encode_letters(list(letters - self.ids.keys()))
-        self._encode_rest([p for p in parts if not p.isalpha()] + rest)
-        for word, head, tail in joined:
-            self.ids[word] = self.ids[head] + self.ids[tail]
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        texts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = texts.flatten().dictionary_encode()
+        names = words.dictionary
+        parts = pc.extract_regex(names, _PARTS)
+        # The lower-case form of this letter isn't one letter.
+        simple = pc.and_(parts.is_valid(), pc.invert(pc.match_substring(names, "İ")))
+        letters = pc.if_else(simple, pc.struct_field(parts, "letters"), "").dictionary_encode()
+        rest = pc.if_else(simple, pc.struct_field(parts, "rest"), names).dictionary_encode()
+
+        alike = letters.dictionary.to_pylist()
+        empty = alike.index("") if "" in alike else -1
+        if empty >= 0:
+            alike[empty] = "a"  # stands in, so that each has an end
+        found = [self._encode_letters(alike[k : k + _AT_ONCE]) for k in range(0, len(alike), _AT_ONCE)]
+        found.append(self._encode_each(rest.dictionary.to_pylist()))
+        ids, lengths = (np.concatenate(column) for column in zip(*found, strict=True))
+        units = np.column_stack([letters.indices.to_numpy(), rest.indices.to_numpy() + len(alike)])
+        if empty >= 0:
+            none = len(lengths)  # a unit without ids
+            lengths = np.append(lengths, 0)
+            units[units[:, 0] == empty, 0] = none
+        ids, ends = _chosen(ids, lengths, units.ravel())
+        ids, ends = _chosen(ids, np.diff(ends[::2]), words.indices.to_numpy())
+        raw, borders = ids.tobytes(), (ends[texts.offsets.to_numpy()] * 4).tolist()
+        return [raw[a:b] for a, b in zip(borders, borders[1:])]
+
+
+def slices(texts: list[str], most: int = 10_000_000) -> Iterator[slice]:
+    """Cuts a list of texts into parts of about `most` characters."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker process."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
