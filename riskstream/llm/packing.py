@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,16 +99,18 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names=names)
 
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), [text or "" for text in batch.column("text").to_pylist()]
-            for part in slices(texts):
+            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("")
+            for part in slices(pc.binary_length(texts).to_pylist()):
+                own_texts = texts.slice(part.start, part.stop - part.start).to_pylist()
                 rows = []
-                for doc, raw in zip(ids[part], encoder.encode(texts[part]), strict=True):
+                for doc, raw in zip(ids[part], encoder.encode(own_texts), strict=True):
                     raw += END.to_bytes(4, "little")
                     for piece, at in enumerate(range(0, len(raw), 4 * capacity)):
                         own = raw[at : at + 4 * capacity]
                         row = (doc, piece, at // 4, len(own) // 4, zlib.crc32(own), *bins.place(len(own) // 4))
                         rows.append((*row, np.frombuffer(own, "<i4")) if with_ids else row)
                 yield out(rows)
+            pa.default_memory_pool().release_unused()  # other work on the machine needs it
         yield out([(None, None, None, used, None, b, None, None)[: len(names)] for b, used in bins.open()])
 
     scratch = Scratch(spark, "packing")

@@ -80,16 +80,17 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip(borders, borders[1:])]
 
 
-def slices(texts: list[str], most: int = 10_000_000) -> Iterator[slice]:
-    """Cuts a list of texts into parts of about `most` characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > most:
+def slices(sizes: list[int], most: int = 3_000_000) -> Iterator[slice]:
+    """Cuts texts of these sizes into parts of about `most` bytes, which keeps
+    the memory of encoding a part small."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > most:
             yield slice(start, i)
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
 
 
 _encoders: dict[str, WordEncoder] = {}
