@@ -26,93 +26,107 @@ FEATURE_OUTPUT = T.StructType(
     ]
 )
 
-# Per user: the seconds, amounts (0.0 when null), amount-present flags and
-# risky flags of the rows of the last two frames seen so far, and the user's
-# clock: the newest second of a row that was not dated after its arrival, or
-# the arrival of one that was.
+# Users are dealt into this many groups. A group's state holds the rows of the
+# last two frames of each of its users, so that one call handles many users.
+USER_GROUPS = 128
+
+# One entry per row: its user, second, amount (NaN when null) and whether it is
+# risky; and its user's clock (the newest second of a row that was not dated after
+# its arrival, or the arrival of one that was) and end, the watermark in
+# milliseconds after which the user is forgotten.
 FEATURE_STATE = T.StructType(
     [
-        T.StructField("secs", T.ArrayType(T.LongType())),
-        T.StructField("amts", T.ArrayType(T.DoubleType())),
-        T.StructField("has_amt", T.ArrayType(T.IntegerType())),
-        T.StructField("risky", T.ArrayType(T.IntegerType())),
-        T.StructField("clock", T.LongType()),
+        T.StructField("user", T.ArrayType(T.StringType())),
+        T.StructField("sec", T.ArrayType(T.LongType())),
+        T.StructField("amount", T.ArrayType(T.DoubleType())),
+        T.StructField("risky", T.ArrayType(T.LongType())),
+        T.StructField("clock", T.ArrayType(T.LongType())),
+        T.StructField("end", T.ArrayType(T.LongType())),
     ]
 )
-
-
-def _frame_sums(secs: np.ndarray, amts: np.ndarray, has: np.ndarray, risky: np.ndarray, at: np.ndarray, frame: int):
-    """Sums over entries with second in [s - frame, s] for every s in `at`."""
-    order = np.argsort(secs, kind="stable")
-    s, a, h, r = secs[order], amts[order], has[order], risky[order]
-    ca = np.concatenate([[0.0], np.cumsum(a)])
-    ch = np.concatenate([[0], np.cumsum(h)])
-    cr = np.concatenate([[0], np.cumsum(r)])
-    lo = np.searchsorted(s, at - frame, side="left")
-    hi = np.searchsorted(s, at, side="right")
-    return ca[hi] - ca[lo], ch[hi] - ch[lo], cr[hi] - cr[lo]
+ENTRY_TYPES = ("object", "int64", "float64", "int64", "int64", "int64")
+
+
+def _frame_sums(who: np.ndarray, sec: np.ndarray, amount: np.ndarray, risky: np.ndarray, frame: int) -> list[np.ndarray]:
+    """For every entry the sum and number of the amounts and the number of risky
+    entries of its user with a second in [sec - frame, sec]. Entries are ordered
+    by user, numbered from 0, and second."""
+    # Users follow each other on one time line, further apart than a frame.
+    place = who * (sec.max() - sec.min() + frame + 1) + (sec - sec.min())
+    start = np.searchsorted(place, place - frame, side="left")
+    stop = np.searchsorted(place, place, side="right")
+    present = ~np.isnan(amount)
+    counts = [np.concatenate([[0], np.cumsum(flags)]) for flags in (present, risky)]
+    # Amounts are summed up user by user, so none is rounded by another user's.
+    upto = pd.Series(np.where(present, amount, 0.0)).groupby(who).cumsum().to_numpy()
+    total = upto[stop - 1] - np.where(start > np.searchsorted(who, who), upto[start - 1], 0.0)
+    return [total, *(count[stop] - count[start] for count in counts)]
+
+
+def _remember(state: GroupState, entries: list[np.ndarray], evict: bool) -> None:
+    """Make the entries the group's state, to be looked at again when the first
+    of its users can be forgotten."""
+    if len(entries[0]):
+        state.update(tuple(column.tolist() for column in entries))
+        if evict:
+            state.setTimeoutTimestamp(max(int(entries[-1].min()), state.getCurrentWatermarkMs() + 1))
+    elif state.exists:
+        state.remove()
 
 
 def _update_features(frame: int, risk_threshold: float, evict: bool = False):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # No row of this user for a whole frame behind the watermark:
-            # nothing in its state can enter a future frame.
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        stored = state.get if state.exists else [[]] * len(ENTRY_TYPES)
+        old = [np.array(column, dtype=kind) for column, kind in zip(stored, ENTRY_TYPES)]
+        watermark = state.getCurrentWatermarkMs() if evict else 0
+        pdf = None if state.hasTimedOut else pd.concat(list(batches), ignore_index=True)
         if evict:
             # Rows whose event time is behind the watermark are late: drop them.
-            wm_secs = state.getCurrentWatermarkMs() / 1000.0
-            pdf = pdf[pdf["sec"].notna() & (pdf["sec"] >= wm_secs)].reset_index(drop=True)
-            if pdf.empty:
-                return
-        if state.exists:
-            secs0, amts0, has0, risky0, clock = state.get
-        else:
-            secs0, amts0, has0, risky0, clock = [], [], [], [], None
-        amt = pdf["Transaction_Amount"].astype("float64")
-        has = amt.notna().to_numpy().astype(np.int64)
-        amts = amt.fillna(0.0).to_numpy()
-        risk = pdf["Risk_Score"].astype("float64")
-        risky = (risk >= risk_threshold).fillna(False).to_numpy().astype(np.int64)
-        sec = pdf["sec"]
-        timed = sec.notna().to_numpy()
-        avg = np.zeros(len(pdf))
-        cnt = np.zeros(len(pdf), dtype=np.int64)
-
-        s_all = np.concatenate([np.asarray(secs0, dtype=np.int64), sec[timed].to_numpy().astype(np.int64)])
-        a_all = np.concatenate([np.asarray(amts0, dtype=np.float64), amts[timed]])
-        h_all = np.concatenate([np.asarray(has0, dtype=np.int64), has[timed]])
-        r_all = np.concatenate([np.asarray(risky0, dtype=np.int64), risky[timed]])
+            # Users without a row for a whole frame behind it have nothing that
+            # can enter a future frame.
+            keep = old[-1] >= watermark
+            if pdf is not None:
+                pdf = pdf[pdf["sec"].notna() & (pdf["sec"] >= watermark / 1000.0)].reset_index(drop=True)
+                keep |= pd.Series(old[0]).isin(pdf["User_ID"]).to_numpy()
+            old = [column[keep] for column in old]
+        if pdf is None or pdf.empty:
+            _remember(state, old, evict)
+            return
+        users = pdf["User_ID"].astype(object).where(pdf["User_ID"].notna(), None).to_numpy()
+        amounts = pdf["Transaction_Amount"].to_numpy("float64")
+        risks = (pdf["Risk_Score"].to_numpy("float64") >= risk_threshold).astype("int64")
+        timed = pdf["sec"].notna().to_numpy()
+        total, present, risky = sums = np.zeros(len(pdf)), np.zeros(len(pdf), "int64"), np.zeros(len(pdf), "int64")
         if timed.any():
-            at = sec[timed].to_numpy().astype(np.int64)
-            sa, sh, sr = _frame_sums(s_all, a_all, h_all, r_all, at, frame)
-            avg[timed] = np.where(sh > 0, sa / np.maximum(sh, 1), 0.0)
-            cnt[timed] = sr
-        untimed = ~timed
-        if untimed.any():
-            # Rows without an event time share one frame: those of this batch.
-            n_amt = has[untimed].sum()
-            avg[untimed] = amts[untimed].sum() / n_amt if n_amt else 0.0
-            cnt[untimed] = risky[untimed].sum()
-
-        if len(s_all):
-            clocks = [int(c) for c in (clock, pdf["clock_sec"].max()) if pd.notna(c)]
-            clock = max(clocks)
-            keep = s_all >= clock - 2 * frame
-            state.update((s_all[keep].tolist(), a_all[keep].tolist(), h_all[keep].tolist(), r_all[keep].tolist(), clock))
-            if evict:
-                expires = max((clock + frame) * 1000, state.getCurrentWatermarkMs() + 1)
-                state.setTimeoutTimestamp(expires)
+            new = (users, pdf["sec"].to_numpy(), amounts, risks, pdf["clock_sec"].to_numpy(), np.zeros(len(pdf)))
+            entries = [np.concatenate([a, b[timed].astype(a.dtype)]) for a, b in zip(old, new)]
+            row = np.concatenate([np.full(len(old[0]), -1), np.flatnonzero(timed)])
+            who = pd.factorize(entries[0], use_na_sentinel=False)[0]
+            order = np.lexsort((entries[1], who))
+            who, row = who[order], row[order]
+            user, sec, amount, risk, clock, end = (column[order] for column in entries)
+            for out, found in zip(sums, _frame_sums(who, sec, amount, risk, frame)):
+                out[row[row >= 0]] = found[row >= 0]
+            first = np.flatnonzero(np.diff(who, prepend=-1))
+            clock = np.maximum.reduceat(clock, first)[who]
+            came = np.maximum.reduceat(row, first)[who] >= 0
+            end = np.where(came, np.maximum((clock + frame) * 1000, watermark + 1), end)
+            keep = sec >= clock - 2 * frame
+            old = [column[keep] for column in (user, sec, amount, risk, clock, end)]
+        if not timed.all():
+            # A user's rows without an event time share one frame: those of this batch.
+            who = pd.factorize(users[~timed], use_na_sentinel=False)[0]
+            for out, values in zip(sums, (np.nan_to_num(amounts), ~np.isnan(amounts), risks)):
+                out[~timed] = np.bincount(who, weights=values[~timed])[who]
+        _remember(state, old, evict)
         yield pd.DataFrame(
             {
                 "msg_offset": pdf["msg_offset"],
                 "topic_partition": pdf["topic_partition"],
                 "user_id": pdf["User_ID"],
                 "event_time": pdf["event_time"],
-                "avg_amount_10m": avg,
-                "risky_count_10m": cnt.astype(np.int32),
+                "avg_amount_10m": np.where(present > 0, total / np.maximum(present, 1), 0.0),
+                "risky_count_10m": risky.astype(np.int32),
             }
         )
 
@@ -128,8 +142,9 @@ def rolling_features_stateful(
 ) -> DataFrame:
     """Ten-minute features that see rows of earlier micro-batches.
 
-    Grouped by User_ID, each group keeps only the entries of the last two
-    frames in state, so state stays bounded however long a user is active.
+    For each User_ID only the entries of the last two frames stay in state, so
+    it stays bounded however long a user is active. Users are handled by the
+    group, since a call for each of them would cost more than its work.
     They end at the newest event seen, where a row dated after its arrival
     counts as of its arrival: a payment with a future date neither clears the
     user's history nor makes later payments late. A row's frame is
@@ -156,13 +171,14 @@ def rolling_features_stateful(
         F.unix_seconds(clock).alias("clock_sec"),
         "Transaction_Amount",
         "Risk_Score",
+        F.pmod(F.xxhash64("User_ID"), F.lit(USER_GROUPS)).alias("user_group"),
     )
     if late not in ("keep", "drop"):
         raise ValueError("late must be 'keep' or 'drop'")
     evict = late == "drop"
     if evict:
         rows = rows.withWatermark("clock", delay)
-    return rows.groupBy("User_ID").applyInPandasWithState(
+    return rows.groupBy("user_group").applyInPandasWithState(
         _update_features(frame, risk_threshold, evict),
         FEATURE_OUTPUT,
         FEATURE_STATE,

@@ -348,6 +348,29 @@ def test_stateful_features_equal_history_on_ordered_input(spark, tmp_path):
     assert got == want
 
 
+def test_stateful_features_handle_many_users_at_once(spark, tmp_path):
+    from riskstream.operators import messages as M
+    from riskstream.plans.messages import history_features
+
+    # Made-up payments of 400 users, three each, some without an amount or a user.
+    rows = []
+    for i in range(1200):
+        p = _payment(i, f"U{i % 400}" if i % 400 else None, i, (i % 10) / 10, None if i % 7 == 0 else 1.25 * i)
+        rows.append((i, 0, T0 + dt.timedelta(seconds=i), json.dumps(p)))
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for k in range(2):
+        _write_chunk(spark, src, f"c{k:04d}", rows[k * 600:(k + 1) * 600], RAW_LOG_SCHEMA)
+    stream = read_stream(spark, Endpoint("files", os.path.join(src, "*"), {"maxFilesPerTrigger": 1}), RAW_LOG_SCHEMA)
+    q = ST.start_to_folder(
+        ST.rolling_features_stateful(M.decode_records(stream, dedup=False)),
+        out, str(tmp_path / "ckpt"), state_partitions=2, available_now=True,
+    )
+    q.awaitTermination()
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= ST.USER_GROUPS < 400
+    figures = lambda df: {r.msg_offset: (round(r.avg_amount_10m, 9), r.risky_count_10m) for r in df.collect()}
+    assert figures(spark.read.parquet(out)) == figures(history_features(M.decode_records(spark.createDataFrame(rows, RAW_LOG_SCHEMA))))
+
+
 @pytest.mark.parametrize("late", ["keep", "drop"])
 def test_stateful_features_late_rows(spark, tmp_path, late):
     from riskstream.operators import messages as M
