@@ -48,6 +48,20 @@ def test_drift_equals_brute_force(spark):
             assert math.isclose(row.distance, max(abs(share(a, v) - share(b, v)) for v in {*a, *b}))
 
 
+def test_drift_computes_each_side_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    sides = [spark.range(n).selectExpr("cast(id % 7 as double) x", "cast(id % 3 as string) t").mapInPandas(count, "x double, t string") for n in (300, 200)]
+    found = {r.feature: r for r in input_drift(spark, *sides, ["x"], ["t"]).collect()}
+    assert (found["x"].training_values, found["t"].live_values) == (300, 200)
+    assert computed.value == 500
+
+
 def test_missing_alerts_are_made_once(spark):
     at = dt.datetime(2026, 3, 1)
     payment = lambda i, flag, kind="POS", place="Lima": (i, f"T{i}", "u", 1.5, kind, at, flag, 0.9, *[None] * 4, place, None, None, at)
