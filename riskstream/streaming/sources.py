@@ -142,7 +142,8 @@ def write_messages(log: DataFrame, sink: Endpoint, batch_id: int) -> None:
 
 
 def adapt_batch_session(batch: DataFrame) -> None:
-    """Let adaptive execution size the shuffles of a micro-batch, cached ones included.
+    """Let adaptive execution size the shuffles of a micro-batch, cached ones
+    included, and keep cached rows uncompressed, as they are read a few times only.
 
     foreachBatch hands each micro-batch over on the stream's own copy of the
     session, so this changes nothing outside the query. Without it a batch
@@ -150,6 +151,7 @@ def adapt_batch_session(batch: DataFrame) -> None:
     later action over it runs that many tasks.
     """
     batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
 
 
 @contextmanager

@@ -2,12 +2,14 @@
 on small rows built here (including malformed ones)."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskstream.operators import messages as M
 from riskstream.operators import scored as S
+from riskstream.schemas import STORED_PAYMENT
 
 MSG_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp, value string"
 SCORED_SCHEMA = "msg_offset bigint, topic string, topic_partition int, arrival_ts timestamp, value string"
@@ -254,3 +256,16 @@ def test_only_one_whole_object_is_a_message(spark):
     assert {r.Transaction_ID for r in decoded.collect()} == {"a", "b", None}
     assert {r.msg_offset for r in S.normalize_event_times(log, "2026-03-29 00:00:00").collect()} == {0, 1}
     assert S.duplicate_delivery_summary(log).first().transaction_ids == 2
+
+
+def test_message_times_are_utc_seconds_from_one_cast(spark):
+    texts = ["2026-03-08 02:30:05.999999", "1969-12-31 23:59:59.5", "2026-03-08 12:00:00", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "msg_offset long, text string")
+    event_time = F.concat("text", F.lit("Z")).cast("timestamp")
+    scored = rows.select("msg_offset", F.lit(0).alias("topic_partition"), event_time.alias("event_time"), event_time.alias("arrival_ts"))
+    absent = {f.name: f.dataType for f in STORED_PAYMENT if f.name not in ("id", "created_at", "event_time")}
+    log = S.to_messages(scored.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in absent.items())), "x")
+    got = [json.loads(row.value).get("event_time") for row in log.orderBy("msg_offset").collect()]
+    assert got == ["2026-03-08 02:30:05", "1969-12-31 23:59:59", "2026-03-08 12:00:00", None]
+    # Formatting a time field by field took most of the time of writing messages.
+    assert "format_string" not in log._jdf.queryExecution().optimizedPlan().toString()
