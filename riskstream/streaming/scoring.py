@@ -141,7 +141,8 @@ def start_scoring(
         scored, bad = score_decoded(decoded if late is None else decoded.join(late, list(M.RECORD_KEY), "left_anti"), model, config)
         if late is not None:
             bad = bad.union(late.withColumn("reason", F.lit("late")))
-        scored = scored.persist()
+        if config.two_topic:
+            scored = scored.persist()  # read for both sinks
         try:
             if quarantine_path:
                 append_partitioned(bad.withColumn("stream", F.lit(stream_id(spark))), quarantine_path, batch_id, ("stream",))
